@@ -226,7 +226,7 @@ def edge_lookup(bin_col: Column, edges: Sequence[float], upper: bool) -> Column:
     if len(edges) == 1:
         return F.when(bin_col.isNotNull(), F.lit(float(edges[0])))
     arr = F.array(*[F.lit(float(e)) for e in edges])
-    return F.element_at(arr, bin_col + (2 if upper else 1))
+    return F.when(bin_col.isNotNull(), F.element_at(arr, bin_col + (2 if upper else 1)))
 
 
 def quantile_bin(df: DataFrame, col: str, probs: Sequence[float] = DECILES,
@@ -268,6 +268,10 @@ def binned_rate_many(df: DataFrame, cols: Sequence[str], label: str,
 
 
 def distinct_levels(df: DataFrame, cols: Sequence[str], relative_error: float = 0.01) -> DataFrame:
-    """Estimated distinct non-null values per column (HyperLogLog++)."""
-    wide = df.agg(*[F.approx_count_distinct(q(c), relative_error).alias(c) for c in cols])
-    return melt(wide, cols, "column", "levels", "bigint")
+    """Estimated distinct non-null values per column (HyperLogLog++).
+
+    The columns are melted and grouped by name, so each group carries one
+    sketch; tasks merge partial sketches before the shuffle.
+    """
+    return (melt(df, cols).groupBy("column")
+              .agg(F.approx_count_distinct("value", relative_error).alias("levels")))
