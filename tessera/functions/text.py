@@ -80,9 +80,14 @@ def nfc(c: str | Column) -> Column:
 
 
 def parse_decimal(c: str | Column) -> Column:
-    """Trimmed text as a double when it is a plain finite decimal, else null."""
+    """Trimmed text as a double when it is a plain finite decimal, else null.
+
+    Decimal text too large for a double (which would read as infinity) is
+    null as well.
+    """
     t = trim_unicode(c)
-    return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double")).otherwise(
+    d = t.try_cast("double")
+    return F.when(t.rlike(DECIMAL_PATTERN) & (F.abs(d) < float("inf")), d).otherwise(
         F.lit(None).cast("double"))
 
 
