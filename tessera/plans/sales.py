@@ -36,14 +36,14 @@ def sales_rules() -> list[Rule]:
             Rule("amount", "greater_than", F.col("amount") <= 0)]
 
 
-def clean_sales(raw: DataFrame, keep_raw: bool = False) -> DataFrame:
+def clean_sales(raw: DataFrame, keep_raw: bool = False, dedup: bool = True) -> DataFrame:
     """Deduplicated, cleaned sales rows.
 
     Copies share ``(record_id, loaded_at)``; the dedup is a hash aggregate
     with a map-side phase, so even a huge group of copies is collapsed
     inside each task before the shuffle.
     """
-    rows = raw.dropDuplicates(list(ROW_KEY))
+    rows = raw.dropDuplicates(list(ROW_KEY)) if dedup else raw
     cleaned = {
         "month": empty_to_null(trim_unicode("month")),
         "region": empty_to_null(nfc(trim_unicode("region"))),
