@@ -75,7 +75,7 @@ def unparsable_files(files: DataFrame) -> DataFrame:
 def read_json_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """``(file, content)`` of whole JSON files on any Hadoop path, one row
     per file, read in parallel across files."""
-    return (spark.read.option("wholetext", True).text(paths)
+    return (spark.read.text(paths, wholetext=True)
             .select(F.input_file_name().alias("file"), F.col("value").alias("content")))
 
 

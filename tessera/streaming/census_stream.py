@@ -52,7 +52,7 @@ def start_ingest(lines: DataFrame, out_dir: str, checkpoint: str):
 
 def landing_folder_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Stream of lines of census CSV text files landing in ``landing_dir``."""
-    files = (spark.readStream.option("wholetext", True).text(landing_dir)
+    files = (spark.readStream.text(landing_dir, wholetext=True)
              .select(F.col("_metadata.file_path").alias("file"),
                      F.col("value").alias("content")))
     return lines_of_text_files(files)
