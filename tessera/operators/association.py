@@ -112,8 +112,8 @@ def chi_square_cells(cells: DataFrame) -> DataFrame:
     })
     per_pair = with_margins.groupBy("pair").agg(
         F.first("n").alias("n"),
-        F.count_distinct("a").alias("levels_a"),
-        F.count_distinct("b").alias("levels_b"),
+        F.size(F.collect_set("a")).cast("bigint").alias("levels_a"),
+        F.size(F.collect_set("b")).cast("bigint").alias("levels_b"),
         F.sum(o * o / (F.col("r") * F.col("c"))).alias("s"),
         F.max(F.abs(o * F.col("n") - F.col("r") * F.col("c"))).alias("ad_bc"),
         F.max(F.col("r") * (F.col("n") - F.col("r"))).alias("rr"),
@@ -162,11 +162,18 @@ def cramers_v_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     lower triangle mirrors it.
     """
     pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1:]]
-    upper = pair_statistics(df, pairs).select("col_a", "col_b", "v")
-    lower = upper.select(F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "v")
+    both = mirrored(pair_statistics(df, pairs), "col_a", "col_b", "v")
     diag = df.sparkSession.createDataFrame([(c, c, 1.0) for c in cols],
                                            "col_a string, col_b string, v double")
-    return upper.unionByName(lower).unionByName(diag)
+    return both.unionByName(diag)
+
+
+def mirrored(df: DataFrame, a: str, b: str, value: str) -> DataFrame:
+    """Each ``(a, b, value)`` row and its mirror ``(b, a, value)``, from one
+    pass over ``df``."""
+    return df.select(F.inline(F.array(
+        F.struct(F.col(a).alias(a), F.col(b).alias(b), F.col(value).alias(value)),
+        F.struct(F.col(b).alias(a), F.col(a).alias(b), F.col(value).alias(value)))))
 
 
 def rank_associations(df: DataFrame, cols: Sequence[str], target: str) -> DataFrame:

@@ -299,14 +299,14 @@ def relationship_overview_rows(lenient: DataFrame) -> DataFrame:
     pairs = [(a, b) for i, a in enumerate(PAIR_COLUMNS) for b in PAIR_COLUMNS[i + 1:]]
     stats = assoc.pair_statistics(lenient, inc + pairs)
     n_inc = len(inc)
-    income = stats.filter(F.col("pair") < n_inc).select(
-        F.lit("income").alias("section"), F.col("col_a").alias("item"),
-        F.lit("income").alias("other"), F.col("v").alias("value"))
-    upper = stats.filter(F.col("pair") >= n_inc).select(
-        F.lit("pair").alias("section"), F.col("col_a").alias("item"),
-        F.col("col_b").alias("other"), F.col("v").alias("value"))
-    lower = upper.select("section", F.col("other").alias("item"), F.col("item").alias("other"),
-                         "value")
+    is_income = F.col("pair") < n_inc
+    contingency = stats.select(F.inline(F.array(
+        F.struct(F.when(is_income, "income").otherwise("pair").alias("section"),
+                 F.col("col_a").alias("item"), F.col("col_b").alias("other"),
+                 F.col("v").alias("value")),
+        F.struct(F.when(is_income, None).otherwise("pair").alias("section"),
+                 F.col("col_b").alias("item"), F.col("col_a").alias("other"),
+                 F.col("v").alias("value"))))).filter(F.col("section").isNotNull())
     diag = lenient.sparkSession.createDataFrame(
         [("pair", c, c, 1.0) for c in PAIR_COLUMNS],
         "section string, item string, other string, value double")
@@ -315,8 +315,7 @@ def relationship_overview_rows(lenient: DataFrame) -> DataFrame:
         F.struct(F.lit("box").alias("section"), F.col("sex").alias("item"),
                  F.lit(s).alias("other"), F.col(s).cast("double").alias("value"))
         for s in ("q1", "median", "q3", "lower_whisker", "upper_whisker", "outliers")])))
-    return (corr.unionByName(income).unionByName(upper).unionByName(lower)
-                .unionByName(diag).unionByName(box_rows))
+    return corr.unionByName(contingency).unionByName(diag).unionByName(box_rows)
 
 
 def relationship_overview(spark: SparkSession, base_dir: str) -> DataFrame:
