@@ -18,6 +18,15 @@ from pyspark.sql import functions as F
 WHITE_SPACE_CLASS = r"[\s\p{Z}\x{85}]"
 TRIM_PATTERN = rf"^{WHITE_SPACE_CLASS}+|{WHITE_SPACE_CLASS}+$"
 
+# The same characters listed one by one for Spark's native trim: space, tab,
+# line feed, vertical tab, form feed, carriage return, next line, no-break
+# space, ogham space mark, the spaces U+2000 to U+200A, line separator,
+# paragraph separator, narrow no-break space, medium mathematical space and
+# ideographic space.
+WHITE_SPACE_CHARS = (" \t\n\x0b\x0c\r\x85\xa0\u1680"
+                     + "".join(chr(c) for c in range(0x2000, 0x200B))
+                     + "\u2028\u2029\u202f\u205f\u3000")
+
 # Values that mean "missing" in census text after trimming (case-sensitive):
 # the empty string, the question mark and the usual NA spellings.
 MISSING_MARKERS = (
@@ -44,8 +53,12 @@ def col_of(c: str | Column) -> Column:
 
 
 def trim_unicode(c: str | Column) -> Column:
-    """Remove surrounding Unicode white space (tabs included)."""
-    return F.regexp_replace(col_of(c), TRIM_PATTERN, "")
+    """Remove surrounding Unicode white space (tabs included).
+
+    Spark's trim with an explicit character set: generated code that scans
+    the ends of the string, with no regular expression per row.
+    """
+    return F.trim(col_of(c), F.lit(WHITE_SPACE_CHARS))
 
 
 def null_if_in(c: str | Column, markers: Iterable[str]) -> Column:
@@ -70,9 +83,14 @@ def strip_trailing(c: str | Column, chars: str = ".") -> Column:
 
 
 def nfc(c: str | Column) -> Column:
-    """Unicode NFC normalisation on the JVM (ICU ships with Spark)."""
+    """Unicode NFC normalisation on the JVM (ICU ships with Spark).
+
+    ASCII text is already in NFC; it is recognised by having as many bytes
+    as characters and passed through, so only other text pays for the
+    reflective call.
+    """
     c = col_of(c)
-    return F.when(
+    return F.when(F.octet_length(c) == F.char_length(c), c).when(
         c.isNotNull(),
         F.call_function("reflect", F.lit("com.ibm.icu.text.Normalizer"),
                         F.lit("compose"), c, F.lit(False)),

@@ -39,11 +39,14 @@ def sales_rules() -> list[Rule]:
 def clean_sales(raw: DataFrame, keep_raw: bool = False, dedup: bool = True) -> DataFrame:
     """Deduplicated, cleaned sales rows.
 
-    Copies share ``(record_id, loaded_at)``; the dedup is a hash aggregate
-    with a map-side phase, so even a huge group of copies is collapsed
-    inside each task before the shuffle.
+    Copies are exact repeats sharing ``(record_id, loaded_at)``.  They are
+    removed with ``distinct`` over the whole row: its keys are the columns
+    themselves, so it runs as a hash aggregate with a map-side phase (a huge
+    group of copies collapses inside each task before the shuffle), where
+    keeping one row per key would aggregate string columns with ``first``
+    and fall back to sorting every row.
     """
-    rows = raw.dropDuplicates(list(ROW_KEY)) if dedup else raw
+    rows = raw.distinct() if dedup else raw
     cleaned = {
         "month": empty_to_null(trim_unicode("month")),
         "region": empty_to_null(nfc(trim_unicode("region"))),
@@ -126,10 +129,11 @@ def write_sales_validation(spark: SparkSession, base_dir: str, out_dir: str) ->
 
 def sales_latest_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current version of every sale, written as a table keyed by record_id
-    and read back from it."""
+    and read back from it.  The latest-delivery aggregate already leaves the
+    rows hash-partitioned by record_id, so the write adds no shuffle."""
     latest = latest_records(clean_sales(sales_records(spark, base_dir)))
     path = write_keyed_table(latest, new_output_dir(spark, "sales_latest_records"),
-                             ["record_id"])
+                             ["record_id"], clustered=True)
     return spark.read.parquet(path)
 
 
