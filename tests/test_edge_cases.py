@@ -4,6 +4,7 @@ values worked out by hand or with numpy."""
 from __future__ import annotations
 
 import math
+import unicodedata
 
 import numpy as np
 import pytest
@@ -13,7 +14,9 @@ from tessera.operators import association as assoc
 from tessera.operators import metrics, summarize
 from tessera.operators.clean import (MissingColumnsError, UnmappedLabelsError, check_labels,
                                      clean_strings, require_columns)
-from tessera.operators.features import ModeMedianImputer, PopulationStandardScaler
+from tessera.functions.text import nfc, trim_unicode
+from tessera.operators.features import (ModeMedianImputer, PopulationStandardScaler,
+                                        feature_pipeline, slot_names)
 from tessera.operators.positions import positions
 from tessera.plans.census import lenient_load, strict_load
 from tessera.sources.census_csv import census_rows_from_lines
@@ -44,6 +47,39 @@ def test_unicode_white_space_is_trimmed(spark):
     assert [r[0] for r in clean_strings(df, ["v"]).collect()] == ["a", "b"]
 
 
+def test_trim_set_is_unicode_white_space(spark):
+    # Expected set derived independently: Java's ASCII \s, NEXT LINE and the
+    # Unicode separator categories.
+    def is_ws(ch):
+        return ch in " \t\n\x0b\x0c\r\x85" or unicodedata.category(ch) in ("Zs", "Zl", "Zp")
+
+    chars = [chr(c) for c in range(0x3001)] + ["\u200b", "\ufeff", "\u180e"]
+    rows = [(ch + "a" + ch + ch,) for ch in chars]
+    got = [r[0] for r in spark.createDataFrame(rows, "v string")
+           .select(trim_unicode("v")).collect()]
+    want = [v.strip("".join(c for c in set(v) if is_ws(c))) for (v,) in rows]
+    assert got == want
+
+
+def test_nfc_composes_and_passes_ascii(spark):
+    rows = [("plain ascii",), ("\u1100\u1161",), ("e\u0301",), ("Seoul \uc11c\uc6b8",),
+            (None,), ("",)]
+    got = [r[0] for r in spark.createDataFrame(rows, "v string").select(nfc("v")).collect()]
+    assert got == [None if v is None else unicodedata.normalize("NFC", v) for (v,) in rows]
+
+
+def test_one_hot_categories_sorted_unseen_is_zero_null_takes_mode(spark):
+    fit = spark.createDataFrame([("b", 1.0), ("a", 2.0), ("\u00e9", 3.0), ("B", None)],
+                                "k string, x double")
+    model = feature_pipeline(["k"], ["x"]).fit(fit)
+    assert slot_names(model, ["k"], ["x"]) == ["k=B", "k=a", "k=b", "k=\u00e9", "x"]
+    new = spark.createDataFrame([("a", 2.0), ("zz", 2.0), (None, 2.0)], "k string, x double")
+    got = [list(r.features.toArray()) for r in model.transform(new).collect()]
+    # a null is imputed first, with the mode (all tie, so the smallest: "B")
+    assert [v[:4] for v in got] == [[0, 1, 0, 0], [0, 0, 0, 0], [1, 0, 0, 0]]
+    assert {v[4] for v in got} == {0.0}
+
+
 def test_strict_and_lenient_labels(spark):
     raw = spark.createDataFrame([person(1, income=">50K."), person(2, income=" <=50K"),
                                  person(3, income=">50K", country="?")], SCHEMA)
