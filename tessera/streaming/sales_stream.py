@@ -8,13 +8,19 @@ double-counts a row.
 Totals follow the latest delivery of each sale: a keyed state (one entry
 per record_id, in Spark's state store) remembers the delivery that counts,
 and a newer delivery emits a retraction of the old contribution and the
-addition of the new one.  A later invalid delivery therefore removes the
+addition of the new one.  Before the shuffle to the keyed state, every
+Arrow batch is reduced to its latest row per record_id (a stateless,
+vectorised map-side combine), so a sale re-delivered very often sends one
+row per batch, not all of them, to the task that owns its key.  A later invalid delivery therefore removes the
 sale from the totals, and late months are updated like any other.
 """
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -119,6 +125,22 @@ def latest_delivery_deltas():
     return update
 
 
+def latest_in_batch(batches):
+    """Keep the row with the greatest ``loaded_us`` of each record_id in
+    every Arrow batch; rows without a record_id are all kept."""
+    for b in batches:
+        if b.num_rows == 0:
+            continue
+        t = pa.Table.from_batches([b])
+        t = t.take(pc.sort_indices(t, sort_keys=[("record_id", "ascending"),
+                                                 ("loaded_us", "descending")]))
+        rid = t.column("record_id")
+        first = np.ones(t.num_rows, dtype=bool)
+        same = pc.equal(rid.slice(1), rid.slice(0, t.num_rows - 1))
+        first[1:] = ~pc.fill_null(same, False).to_numpy(zero_copy_only=False)
+        yield from t.filter(pa.array(first)).to_batches()
+
+
 def merge_totals(spark: SparkSession, base: str, deltas: DataFrame, keys: list[str],
                  schema: str, batch_id: int) -> None:
     """New version of a totals table: the previous version plus this
@@ -138,7 +160,8 @@ def start_totals(rows: DataFrame, out_dir: str, checkpoint: str):
     keyed = cleaned.select(
         "record_id", F.unix_micros(F.col("loaded_at").cast("timestamp")).alias("loaded_us"),
         "month", "region", "category", "amount", (F.col("status") == "valid").alias("valid"))
-    deltas = keyed.groupBy("record_id").applyInPandasWithState(
+    reduced = keyed.mapInArrow(latest_in_batch, keyed.schema)
+    deltas = reduced.groupBy("record_id").applyInPandasWithState(
         latest_delivery_deltas(), DELTA_SCHEMA, STATE_SCHEMA, "append",
         GroupStateTimeout.NoTimeout)
 
