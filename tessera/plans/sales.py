@@ -44,9 +44,14 @@ def clean_sales(raw: DataFrame, keep_raw: bool = False, dedup: bool = True) -> D
     themselves, so it runs as a hash aggregate with a map-side phase (a huge
     group of copies collapses inside each task before the shuffle), where
     keeping one row per key would aggregate string columns with ``first``
-    and fall back to sorting every row.
+    and fall back to sorting every row.  On a stream the copies are removed
+    by streaming deduplication on the row key instead, so the state store
+    keeps two columns per delivered row rather than the whole row.
     """
-    rows = raw.distinct() if dedup else raw
+    if dedup:
+        rows = raw.dropDuplicates(list(ROW_KEY)) if raw.isStreaming else raw.distinct()
+    else:
+        rows = raw
     cleaned = {
         "month": empty_to_null(trim_unicode("month")),
         "region": empty_to_null(nfc(trim_unicode("region"))),
