@@ -125,20 +125,25 @@ def latest_delivery_deltas():
     return update
 
 
-def latest_in_batch(batches):
-    """Keep the row with the greatest ``loaded_us`` of each record_id in
-    every Arrow batch; rows without a record_id are all kept."""
-    for b in batches:
-        if b.num_rows == 0:
-            continue
-        t = pa.Table.from_batches([b])
-        t = t.take(pc.sort_indices(t, sort_keys=[("record_id", "ascending"),
-                                                 ("loaded_us", "descending")]))
-        rid = t.column("record_id")
-        first = np.ones(t.num_rows, dtype=bool)
-        same = pc.equal(rid.slice(1), rid.slice(0, t.num_rows - 1))
-        first[1:] = ~pc.fill_null(same, False).to_numpy(zero_copy_only=False)
-        yield from t.filter(pa.array(first)).to_batches()
+def latest_in_batch():
+    """The map-side combine: keep the row with the greatest ``loaded_us`` of
+    each record_id in every Arrow batch; rows without a record_id are all
+    kept.  Built by a factory so it travels to the Python workers by value."""
+
+    def reduce(batches):
+        for b in batches:
+            if b.num_rows == 0:
+                continue
+            t = pa.Table.from_batches([b])
+            t = t.take(pc.sort_indices(t, sort_keys=[("record_id", "ascending"),
+                                                     ("loaded_us", "descending")]))
+            rid = t.column("record_id")
+            first = np.ones(t.num_rows, dtype=bool)
+            same = pc.equal(rid.slice(1), rid.slice(0, t.num_rows - 1))
+            first[1:] = ~pc.fill_null(same, False).to_numpy(zero_copy_only=False)
+            yield from t.filter(pa.array(first)).to_batches()
+
+    return reduce
 
 
 def merge_totals(spark: SparkSession, base: str, deltas: DataFrame, keys: list[str],
@@ -160,7 +165,7 @@ def start_totals(rows: DataFrame, out_dir: str, checkpoint: str):
     keyed = cleaned.select(
         "record_id", F.unix_micros(F.col("loaded_at").cast("timestamp")).alias("loaded_us"),
         "month", "region", "category", "amount", (F.col("status") == "valid").alias("valid"))
-    reduced = keyed.mapInArrow(latest_in_batch, keyed.schema)
+    reduced = keyed.mapInArrow(latest_in_batch(), keyed.schema)
     deltas = reduced.groupBy("record_id").applyInPandasWithState(
         latest_delivery_deltas(), DELTA_SCHEMA, STATE_SCHEMA, "append",
         GroupStateTimeout.NoTimeout)
