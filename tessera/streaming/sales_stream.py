@@ -8,11 +8,13 @@ double-counts a row.
 Totals follow the latest delivery of each sale: a keyed state (one entry
 per record_id, in Spark's state store) remembers the delivery that counts,
 and a newer delivery emits a retraction of the old contribution and the
-addition of the new one.  Before the shuffle to the keyed state, every
-Arrow batch is reduced to its latest row per record_id (a stateless,
-vectorised map-side combine), so a sale re-delivered very often sends one
-row per batch, not all of them, to the task that owns its key.  A later invalid delivery therefore removes the
+addition of the new one.  A later invalid delivery therefore removes the
 sale from the totals, and late months are updated like any other.
+
+Before the shuffle to the keyed state, every Arrow batch is reduced to its
+latest row per record_id (a stateless, vectorised map-side combine), so a
+sale re-delivered very often sends one row per batch, not all of them, to
+the task that owns its key.
 """
 
 from __future__ import annotations
