@@ -18,6 +18,7 @@ from tessera.functions.text import nfc, trim_unicode
 from tessera.operators.features import (ModeMedianImputer, PopulationStandardScaler,
                                         feature_pipeline, slot_names)
 from tessera.operators.positions import positions
+from tessera.operators.split import chunk_digits, hash_order
 from tessera.plans.census import lenient_load, strict_load
 from tessera.sources.census_csv import census_rows_from_lines
 
@@ -213,6 +214,21 @@ def test_positions_match_row_number(spark):
     assert {(r.file, r.line): r.pos for r in got.collect()} == brute
 
 
+def test_hash_chunks_do_not_change_positions(spark):
+    df = spark.createDataFrame([(i % 3, i) for i in range(2000)], "c int, row_id long")
+    keyed = df.withColumn("h", hash_order("row_id", 42))
+    got = [{(r.c, r.row_id): r.pos for r in positions(
+        keyed, ["c"], [F.col("h"), F.col("row_id")], F.substring("h", 1, k), "pos").collect()}
+        for k in (1, 2, 3)]
+    assert got[0] == got[1] == got[2]
+    assert sorted(v for (c, _), v in got[0].items() if c == 0) == list(range(1, 668))
+
+
+def test_chunk_digits_grow_with_the_largest_class():
+    assert [chunk_digits(n) for n in (0, 80_000, 1 << 20, 3 * 10**10, 10**15)] == \
+        [1, 1, 1, 4, 6]
+
+
 def test_census_lines_with_and_without_header(spark):
     lines = [("a.csv", 1, "age, workclass, fnlwgt, education, education-num, marital-status, "
                           "occupation, relationship, race, sex, capital-gain, capital-loss, "
