@@ -20,7 +20,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import DataFrame, functions as F
 
-from tessera.llm.common import training_sample
+from tessera.llm.common import stored, training_sample
 
 #: Common insults in English, German, French and Spanish.
 INSULTS = frozenset("""
@@ -85,14 +85,24 @@ def add_features(docs: DataFrame, learned: frozenset[str], id_col: str, text_col
     return docs.select(*keep, text_col).mapInPandas(compute, schema)
 
 
-def learned_terms(texts: DataFrame, least_documents: int = 10, purity: float = 0.9,
-                  most_terms: int = 1000) -> frozenset[str]:
-    """Words found almost only in toxic texts of (text, label), the purest first."""
-    words = (texts.select("label", F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"))).alias("word"))
-             .where("word != ''").groupBy("word")
-             .agg(F.sum("label").alias("toxic"), F.count("*").alias("n"))
-             .where((F.col("toxic") >= least_documents) & (F.col("toxic") >= purity * F.col("n"))))
-    return frozenset(r["word"] for r in words.orderBy(F.desc("toxic"), "word").limit(most_terms).collect())
+def learned_terms(texts: DataFrame, least_documents: int = 5, purity: float = 0.8,
+                  most_terms: int = 2000) -> list[frozenset[str]]:
+    """Words found almost only in toxic texts of (text, label, half).
+
+    Returns those learned from half 0, from half 1 and from all texts.
+    """
+    words = (texts.select("label", "half", F.explode(F.array_distinct(
+        F.split(F.lower("text"), r"[^\p{L}\p{N}]+"))).alias("word")).where("word != ''"))
+    found = []
+    for half in ("half = 0", "half = 1", "true"):
+        own = F.expr(half)
+        found.append((F.sum(F.when(own, F.col("label"))), F.count(F.when(own, 1))))
+    counted = words.groupBy("word").agg(*[x.alias(f"{name}{i}") for i, pair in enumerate(found)
+                                          for name, x in zip(("toxic", "n"), pair)])
+    pure = [(F.col(f"toxic{i}") >= least_documents) & (F.col(f"toxic{i}") >= purity * F.col(f"n{i}")) for i in range(3)]
+    rows = (counted.where(pure[0] | pure[1] | pure[2]).select("word", "toxic2", *[p.alias(f"pure{i}") for i, p in enumerate(pure)])
+            .orderBy(F.desc("toxic2"), "word").limit(most_terms).collect())
+    return [frozenset(r["word"] for r in rows if r[f"pure{i}"]) for i in range(3)]
 
 
 @dataclass
@@ -113,29 +123,32 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", id_co
     """Learn toxicity from labelled documents.
 
     At most ``training_rows`` labelled documents, chosen by a hash of their
-    id, are used: a third to learn terms, a third for the trees and a third
-    for the calibration.  Rows with a null id or label are left out.
-    Without both classes in each part there is no model.
+    id, are used.  Terms are learned from each half of them to describe the
+    other half, so the trees see how well terms work on new texts; a third is
+    kept from the trees for the calibration.  Rows with a null id or label
+    are left out.  Without both classes in each part there is no model.
     """
     chosen = training_sample(labels.where(F.col(label).isNotNull())
                              .select(F.col(id_col).alias("id"), F.col(label).cast("int").alias("label")),
                              "id", training_rows)
-    part = F.pmod(F.xxhash64("id", F.lit(5)), F.lit(3))
     rows = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(chosen, "id")
-            .withColumn("part", part))
-    learned = learned_terms(rows.where("part = 0"))
-    features = add_features(rows, learned, "id", "text", ("label", "part")).where("part > 0").toPandas()
-    if features.groupby("part")["label"].nunique().reindex([1, 2]).fillna(0).min() < 2:
+            .withColumn("half", F.pmod(F.xxhash64("id", F.lit(5)), F.lit(2)))
+            .withColumn("calibrates", F.pmod(F.xxhash64("id", F.lit(6)), F.lit(3)) == 0))
+    rows = stored(rows, "labelled-texts")
+    from_first, from_second, learned = learned_terms(rows)
+    features = (add_features(rows.where("half = 1"), from_first, "id", "text", ("label", "calibrates"))
+                .union(add_features(rows.where("half = 0"), from_second, "id", "text", ("label", "calibrates")))
+                .toPandas().sort_values(["id", "length"]))
+    if features.groupby("calibrates")["label"].nunique().reindex([True, False]).fillna(0).min() < 2:
         return None
-    features = features.sort_values("id")
     positive = features["label"].mean()
     features["weight"] = np.where(features["label"] == 1, 0.5 / positive, 0.5 / (1 - positive))
     known = docs.sparkSession.createDataFrame(features.drop(columns="id")).coalesce(1)
-    assembled = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(known.where("part = 1"))
+    assembled = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(known.where("not calibrates"))
     trees = GBTClassifier(labelCol="label", weightCol="weight", maxIter=15, maxDepth=3, stepSize=0.3,
                           seed=3).fit(assembled)
     calibration = IsotonicRegression(featuresCol="raw", labelCol="label").fit(
-        _raw_scores(known.where("part = 2"), trees).select("raw", "label"))
+        _raw_scores(known.where("calibrates"), trees).select("raw", "label"))
     return ToxicityModel(learned, trees, calibration)
 
 
