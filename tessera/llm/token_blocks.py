@@ -30,23 +30,23 @@ END_ID = 2
 BLOCK_IDS = 2_000_000
 #: Widths in bytes of the four ids behind each control byte.
 WIDTHS = ((np.arange(256)[:, None] >> np.array([0, 2, 4, 6])) & 3) + 1
-#: White space other than single blanks between words and line ends after them.
-UNUSUAL_SPACE = re.compile(r"[^\S \n]| [ \n]|^ ")
+#: A blank before other white space, where a text can't be split.
+BLANK_IN_SPACE = re.compile(r" \s")
 
 
 def encode_ids(ids: np.ndarray) -> tuple[bytes, bytes, bytes]:
     """(ranked, control, data) of 32-bit ids."""
-    values, inverse, counts = np.unique(ids, return_inverse=True, return_counts=True)
-    order = np.argsort(-counts, kind="stable")
-    rank = np.empty(len(values), np.uint32)
-    rank[order] = np.arange(len(values))
-    ranks = rank[inverse]
+    counts = np.bincount(ids)
+    order = np.argsort(-counts, kind="stable")[:np.count_nonzero(counts)]
+    rank = np.zeros(len(counts), np.uint32)
+    rank[order] = np.arange(len(order))
+    ranks = rank[ids]
     extra = (ranks >= 1 << 8).astype(np.uint8) + (ranks >= 1 << 16) + (ranks >= 1 << 24)
     padded = np.zeros(-(-len(ranks) // 4) * 4, np.uint8)
     padded[:len(ranks)] = extra
     control = (padded.reshape(-1, 4) << np.array([0, 2, 4, 6], np.uint8)).sum(1, dtype=np.uint8)
     octets = ranks.astype("<u4").view(np.uint8).reshape(-1, 4)
-    return (values[order].astype("<u4").tobytes(), control.tobytes(),
+    return (order.astype("<u4").tobytes(), control.tobytes(),
             octets[np.arange(4) <= extra[:, None]].tobytes())
 
 
@@ -65,11 +65,12 @@ def decode_ids(ranked: bytes, control: bytes, data: bytes, n: int) -> np.ndarray
 def word_encoder(state: dict, cache_words: int = 1_000_000):
     """A function from a text to the bytes of its 32-bit ids.
 
-    The vocabulary splits a text before the blank that precedes a word, so
-    each word with its blank is encoded once per Python process and then
-    looked up.  Texts with unusual white space are encoded as a whole.
-    ``state`` holds the tokenizer's file content and keeps the first
-    ``cache_words`` words, which include all frequent ones.
+    The vocabulary splits a text before the blank that precedes a word, and
+    between letters and a full stop or comma.  So each word with its blank is
+    encoded once per Python process and then looked up.  Texts with a blank
+    before other white space are encoded as a whole.  ``state`` holds the
+    tokenizer's file content and keeps the first ``cache_words`` words, which
+    include all frequent ones.
     """
     from tokenizers import Tokenizer
 
@@ -82,17 +83,28 @@ def word_encoder(state: dict, cache_words: int = 1_000_000):
     def ids_of(text: str) -> bytes:
         return np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
+    marks = {mark: ids_of(mark) for mark in ".,"}
+
+    def core(word: str) -> str:
+        return word[:-1] if word[-1:] in marks and word[:-1].isalpha() else word
+
     def encode(texts: list[str]) -> list[bytes]:
-        split = [None if not t or UNUSUAL_SPACE.search(t) else t.split(" ") for t in texts]
-        new = list({w for words in split if words for w in words[1:]} - known.keys())
-        found = tokenizer.encode_batch_fast([" " + w for w in new], add_special_tokens=False)
-        fresh = {w: np.array(e.ids, "<u4").tobytes() for w, e in zip(new, found)}
+        split = [None if not t or BLANK_IN_SPACE.search(t) else t.split(" ") for t in texts]
+        new = set().union(*filter(None, split)).difference(known)
+        cores = list(set(map(core, new)).difference(known))
+        found = tokenizer.encode_batch_fast([" " + w for w in cores], add_special_tokens=False)
+        fresh = {w: np.array(e.ids, "<u4").tobytes() for w, e in zip(cores, found)}
+        for word in new.difference(cores):
+            stem = word[:-1]
+            fresh[word] = (known.get(stem) or fresh[stem]) + marks[word[-1]]
         if len(known) < cache_words:
             known.update(fresh)
-            fresh = known
+            ids_after_blank = known.__getitem__
+        else:
+            def ids_after_blank(word: str) -> bytes:
+                return known.get(word) or fresh[word]
         return [ids_of(t or "") if words is None else
-                ids_of(words[0]) + b"".join([known.get(w) or fresh[w] for w in words[1:]])
-                for t, words in zip(texts, split)]
+                ids_of(words[0]) + b"".join(map(ids_after_blank, words[1:])) for t, words in zip(texts, split)]
 
     return encode
 
