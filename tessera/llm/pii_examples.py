@@ -66,4 +66,9 @@ route 66 and highway 101
 population 8336817 in 2020
 commit 3f2a1bc closed it
 lot 12345678 and batch 87654321
+123 456
+7 12 19 40
+1000 2000 3000
+555
+the 12 345 rows
 """

@@ -59,10 +59,8 @@ def text_features(text: str | None, learned: frozenset[str]) -> list[float]:
         padded = np.array([-10**9, *persons, 10**9])
         near = int((np.minimum(np.array(hits) - padded[at], padded[at + 1] - np.array(hits))
                     <= NEARBY_WORDS).sum())
-    disguised = 0
-    if re.search(r"[013457@$]", text):
-        disguised = sum(w not in INSULTS and w.translate(DISGUISES).strip(EDGES) in INSULTS
-                        for w in text.lower().split() if not w.isalpha())
+    disguised = sum(w.translate(DISGUISES) in INSULTS for w in plain if not w.isalpha()) if re.search(
+        r"[013457@$]", text) else 0
     n, size = len(words), len(text)
     letters = sum(map(str.isupper, words))
     return [float(len(hits)), len(hits) / n, float(learned_hits), learned_hits / n, float(near), len(persons) / n,
