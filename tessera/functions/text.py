@@ -42,10 +42,10 @@ CSV_MISSING_MARKERS = (
 
 # A plain decimal number: optional sign, digits, optional fraction, optional
 # exponent.  NaN, infinity, thousands separators and letters do not match.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Integer text: optional sign and ASCII digits only.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def col_of(c: str | Column) -> Column:

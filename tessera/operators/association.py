@@ -134,13 +134,16 @@ def cramers_v_expr(chi2, n, levels_a, levels_b):
 
 
 def pair_statistics(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
-    """``pair, col_a, col_b, n, levels_a, levels_b, chi2, v`` for every pair."""
+    """``pair, col_a, col_b, n, levels_a, levels_b, chi2, v`` for every pair.
+
+    A pair without complete rows has a count of 0 and no statistics.
+    """
     stats = chi_square_cells(pair_cells(df, pairs))
-    names = F.array(*[F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"))
-                      for a, b in pairs])
-    return stats.select(
-        "pair", names[F.col("pair")]["col_a"].alias("col_a"),
-        names[F.col("pair")]["col_b"].alias("col_b"), "n", "levels_a", "levels_b", "chi2",
+    named = df.sparkSession.createDataFrame([(i, a, b) for i, (a, b) in enumerate(pairs)],
+                                            "pair int, col_a string, col_b string")
+    counts = [F.coalesce(c, F.lit(0)).alias(c) for c in ("n", "levels_a", "levels_b")]
+    return named.join(stats, "pair", "left").select(
+        "pair", "col_a", "col_b", *counts, "chi2",
         cramers_v_expr(F.col("chi2"), F.col("n"), F.col("levels_a"),
                        F.col("levels_b")).alias("v"))
 

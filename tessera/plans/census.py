@@ -89,6 +89,24 @@ def census_clean_strings(spark: SparkSession, base_dir: str) -> DataFrame:
     return clean_census_text(raw).select("row_id", *TEXT_AND_LABEL)
 
 
+def repeated_people(raw: DataFrame) -> DataFrame:
+    """Rows whose fifteen census values occur under another row_id as well.
+
+    Groups are counted with a map-side phase and joined back, so a person
+    stored very often is never gathered in one task.
+    """
+    rows = strip_suffix(clean_census_text(raw), "income", ".").select(
+        "row_id", F.struct(*CENSUS_COLUMNS).alias("person"))
+    groups = (rows.groupBy("person").agg(F.min("row_id").alias("first_row_id"), F.count(F.lit(1)).alias("copies"))
+                  .filter(F.col("copies") > 1))
+    return rows.join(groups, "person").select("row_id", "first_row_id", "copies")
+
+
+def census_repeated_people(spark: SparkSession, base_dir: str) -> DataFrame:
+    """People stored more than once under different row ids."""
+    return repeated_people(persons(spark, base_dir))
+
+
 def quality_report(raw: DataFrame, cols=TEXT_AND_LABEL) -> DataFrame:
     """Per raw text column: rows, nulls, missing markers, padded values and
     values with a trailing dot.  One aggregate for all columns."""
@@ -204,6 +222,13 @@ CENSUS_STRICT_LOAD_SQL = f"WITH {STRICT_CTE} SELECT * FROM strict"
 
 CENSUS_LENIENT_LOAD_SQL = f"WITH {LENIENT_CTE} SELECT * FROM lenient"
 
+CENSUS_REPEATED_PEOPLE_SQL = f"""
+WITH {STRICT_CTE},
+g AS (SELECT row_id, min(row_id) OVER p AS first_row_id, count(*) OVER p AS copies
+      FROM strict WINDOW p AS (PARTITION BY {", ".join(CENSUS_COLUMNS)}))
+SELECT * FROM g WHERE copies > 1
+"""
+
 CENSUS_CLEAN_STRINGS_SQL = f"""
 WITH {STRICT_CTE}
 SELECT row_id, {", ".join(TEXT_COLUMNS)}, s.income FROM strict_clean s

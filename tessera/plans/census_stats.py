@@ -8,6 +8,8 @@ only numbers that reach the driver.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from tessera.operators import summarize
 from tessera.plans.census import (MEASURES, REPORT_MEASURES, census_lenient_load,
                                   census_strict_load)
 from tessera.plans.census_sql import LENIENT_CTE, STRICT_CTE, duck_t_p
+from tessera.session import new_output_dir
+from tessera.sources.sinks import write_table
 
 # Category columns compared pairwise in the redundancy matrix.
 PAIR_COLUMNS = ("workclass", "education", "marital_status", "occupation", "relationship",
@@ -127,6 +131,29 @@ def census_binned_rate_all_measures(spark: SparkSession, base_dir: str) -> DataF
                                       "income_target")
 
 
+def binned_trends(strict: DataFrame, measures: Sequence[str], label: str) -> DataFrame:
+    """Bins of every measure with the trend line over them, the correlation of
+    the measure with ``label`` and the overall rate."""
+    figures = strict.agg((F.avg(label) * 100).alias("overall_rate"),
+                         *[correlation(label, c).alias(f"r_{c}") for c in measures]).first()
+    of_measure = Window.partitionBy("measure")
+    enough = F.count(F.lit(1)).over(of_measure) >= 2
+    line = {"slope": F.regr_slope("high_income_rate", "measure_mean").over(of_measure),
+            "intercept": F.regr_intercept("high_income_rate", "measure_mean").over(of_measure)}
+    r = F.create_map(*[F.lit(x).cast(kind) for c in measures
+                       for x, kind in ((c, "string"), (figures[f"r_{c}"], "double"))])
+    return (summarize.binned_rate_many(strict, list(measures), label)
+            .withColumns({name: F.when(enough, value) for name, value in line.items()})
+            .select("measure", "bin", "measure_mean", "high_income_rate", "sample_count", "slope", "intercept",
+                    (F.col("slope") * F.col("measure_mean") + F.col("intercept")).alias("trend_value"),
+                    r[F.col("measure")].alias("r"), F.lit(figures["overall_rate"]).cast("double").alias("overall_rate")))
+
+
+def census_binned_trend_all_measures(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Decile bins, trend line and overall rate of each of the six measures."""
+    return binned_trends(census_strict_load(spark, base_dir), MEASURES, "income_target")
+
+
 def approx_fnlwgt_deciles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate fnlwgt deciles: edges, people and high-income percent per bin."""
     rows = census_strict_with_fnlwgt(spark, base_dir)
@@ -168,7 +195,7 @@ def fnlwgt_analysis(strict: DataFrame) -> DataFrame:
         "n1": over_class(n, is1), "n0": over_class(n, ~is1),
         "s1": over_class(n * F.col("m"), is1), "s0": over_class(n * F.col("m"), ~is1),
     })
-    g = g.withColumns({"mean1": F.col("s1") / F.col("n1"), "mean0": F.col("s0") / F.col("n0")})
+    g = g.withColumns({"mean1": F.try_divide("s1", "n1"), "mean0": F.try_divide("s0", "n0")})
     own_mean = F.when(is1, F.col("mean1")).otherwise(F.col("mean0"))
     dev = F.col("m2") + n * (F.col("m") - own_mean) * (F.col("m") - own_mean)
     g = g.withColumns({"M2_1": over_class(dev, is1), "M2_0": over_class(dev, ~is1)})
@@ -178,8 +205,8 @@ def fnlwgt_analysis(strict: DataFrame) -> DataFrame:
     m2_all = F.col("M2_0") + F.col("M2_1") + n0 * n1 / tot * diff * diff
     r = F.when((m2_all > 0) & (n0 > 0) & (n1 > 0),
                diff * F.sqrt(n0 * n1) / (tot * F.sqrt(m2_all / tot)))
-    w = welch(n0, F.col("mean0"), F.col("M2_0") / (n0 - 1),
-              n1, F.col("mean1"), F.col("M2_1") / (n1 - 1))
+    w = welch(n0, F.col("mean0"), F.try_divide(F.col("M2_0"), n0 - 1),
+              n1, F.col("mean1"), F.try_divide(F.col("M2_1"), n1 - 1))
     g = g.withColumns({"r": r.cast("double"), "t_stat": w["t"].cast("double"),
                        "p_value": w["p"]})
     per_bin = Window.partitionBy("bin")
@@ -282,8 +309,9 @@ def statistical_report(lenient: DataFrame) -> DataFrame:
 
 
 def census_statistical_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The census statistical report figures."""
-    return statistical_report(census_lenient_load(spark, base_dir))
+    """The census statistical report figures, written as a table and read from it."""
+    path = new_output_dir(spark, "census_statistical_report")
+    return spark.read.parquet(write_table(statistical_report(census_lenient_load(spark, base_dir)), path))
 
 
 def relationship_overview_rows(lenient: DataFrame) -> DataFrame:
@@ -481,6 +509,17 @@ WITH {STRICT_CTE}, {", ".join(_duck_bins(c, "strict", f"b_{c}") for c in MEASURE
 {" UNION ALL ".join(f"SELECT '{c}' AS measure, bin::INTEGER AS bin, avg({c}) AS measure_mean, 100 * avg(income_target) AS high_income_rate, count(*) AS sample_count FROM b_{c} WHERE {c} IS NOT NULL GROUP BY bin" for c in MEASURES)}
 """
 
+CENSUS_BINNED_TREND_ALL_MEASURES_SQL = f"""
+WITH {STRICT_CTE}, {", ".join(_duck_bins(c, "strict", f"b_{c}") for c in MEASURES)},
+m AS ({" UNION ALL ".join(f"SELECT '{c}' AS measure, bin::INTEGER AS bin, avg({c}) AS measure_mean, 100 * avg(income_target) AS high_income_rate, count(*) AS sample_count FROM b_{c} WHERE {c} IS NOT NULL GROUP BY bin" for c in MEASURES)}),
+l AS (SELECT measure, regr_slope(high_income_rate, measure_mean) AS slope,
+             regr_intercept(high_income_rate, measure_mean) AS intercept FROM m GROUP BY measure),
+r AS ({" UNION ALL ".join(f"SELECT '{c}' AS measure, corr(income_target, {c}) AS r FROM strict" for c in MEASURES)})
+SELECT m.*, slope, intercept, slope * measure_mean + intercept AS trend_value, r,
+       (SELECT 100 * avg(income_target) FROM strict) AS overall_rate
+FROM m JOIN l USING (measure) JOIN r USING (measure)
+"""
+
 _FNLWGT_BINS_CTE = f"""
 {STRICT_CTE}, {_duck_bins("fnlwgt", "strict", "fb")},
 bins AS (SELECT bin::INTEGER AS bin, avg(fnlwgt) AS fnlwgt_mean,

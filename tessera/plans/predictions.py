@@ -6,7 +6,8 @@ identifies a prediction.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from tessera.operators import metrics
 from tessera.sources.tables import read_table
@@ -35,6 +36,39 @@ def prediction_run_summary(spark: SparkSession, base_dir: str) -> DataFrame:
                                "score")
 
 
+def threshold_choice(predictions: DataFrame) -> DataFrame:
+    """Per run the score threshold with the best F1, that F1, the F1 at 0.5 and the AUC.
+
+    Labels are counted per score, and the counts at or above a score add up
+    first over 4,096 ranges of scores and then inside each range, so no task
+    orders all scores of a run.
+    """
+    counts = predictions.groupBy("run_id", "score").agg(
+        F.sum("label").alias("pos"), F.sum(1 - F.col("label")).alias("neg")).withColumn(
+        "range", F.floor(F.col("score") * 4096))
+    inside = Window.partitionBy("run_id", "range").orderBy(F.desc("score"))
+    over = Window.partitionBy("run_id").orderBy(F.desc("range"))
+    ranges = counts.groupBy("run_id", "range").agg(F.sum("pos").alias("p"), F.sum("neg").alias("n"))
+    above = ranges.select("run_id", "range", *[(F.sum(c).over(over) - F.col(c)).alias(f"{c}_above") for c in "pn"])
+    totals = ranges.groupBy("run_id").agg(F.sum("p").alias("all_pos"), F.sum("n").alias("all_neg"))
+    tp = F.sum("pos").over(inside) + F.col("p_above")
+    fp = F.sum("neg").over(inside) + F.col("n_above")
+    points = (counts.join(above, ["run_id", "range"]).join(totals, "run_id").withColumns({"tp": tp, "fp": fp})
+              .withColumn("f1", F.coalesce(F.try_divide(2 * F.col("tp"), F.col("tp") + F.col("fp") + F.col("all_pos")),
+                                           F.lit(0.0))))
+    ranked = F.sum(F.col("neg") * (F.col("tp") - F.col("pos") / 2))
+    return points.groupBy("run_id").agg(
+        F.max(F.struct("f1", "score")).alias("best"),
+        F.coalesce(F.min_by("f1", F.when(F.col("score") >= 0.5, F.col("score"))), F.lit(0.0)).alias("default_f1"),
+        F.try_divide(ranked, F.first("all_pos") * F.first("all_neg")).alias("auc")).select(
+        "run_id", F.col("best.score").alias("threshold"), F.col("best.f1").alias("best_f1"), "default_f1", "auc")
+
+
+def prediction_threshold_choice(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The best threshold and the ranking quality of every stored run."""
+    return threshold_choice(distinct_predictions(spark, base_dir))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB).
 
@@ -84,3 +118,16 @@ WITH {_COUNTS_CTE}
 SELECT run_id, n AS rows, (tp + tn) / n AS accuracy, f1, mean_score,
        row_number() OVER (ORDER BY f1 DESC, run_id) = 1 AS best FROM f
 """
+
+PREDICTION_THRESHOLD_CHOICE_SQL = """
+WITH p AS (SELECT DISTINCT * FROM predictions),
+s AS (SELECT run_id, score, sum(label) AS pos, count(*) - sum(label) AS neg FROM p GROUP BY run_id, score),
+c AS (SELECT *, sum(pos) OVER w AS tp, sum(neg) OVER w AS fp, sum(pos) OVER (PARTITION BY run_id) AS all_pos,
+             sum(neg) OVER (PARTITION BY run_id) AS all_neg
+      FROM s WINDOW w AS (PARTITION BY run_id ORDER BY score DESC)),
+f AS (SELECT *, 2 * tp / (tp + fp + all_pos) AS f1 FROM c)
+SELECT run_id, max_by(score, (f1, score)) AS threshold, max(f1) AS best_f1,
+       coalesce(min_by(f1, score) FILTER (WHERE score >= 0.5), 0) AS default_f1,
+       sum(neg * (tp - pos / 2)) / nullif(any_value(all_pos) * any_value(all_neg), 0) AS auc
+FROM f GROUP BY run_id
+"""

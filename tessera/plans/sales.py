@@ -13,15 +13,19 @@ amount above 0.  A sale's current version is its latest delivery.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.text import empty_to_null, nfc, parse_decimal, trim_unicode
 from tessera.operators.validate import Rule, validate_rows, with_status
 from tessera.plans.census_sql import DUCK_TRIM
-from tessera.session import new_output_dir
-from tessera.sources.sinks import write_keyed_table, write_rejects_json, write_valid_csv
+from tessera.session import new_output_dir, work_base
+from tessera.sources.sinks import (write_keyed_table, write_rejects_json, write_table,
+                                   write_valid_csv)
 from tessera.sources.tables import read_table
+from tessera.streaming.sources import finished_batches
 
 ROW_KEY = ("record_id", "loaded_at")
 SALES_COLUMNS = ("record_id", "loaded_at", "source_file", "row_no", "month", "region",
@@ -115,36 +119,53 @@ def sales_valid_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sales_rejected_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows that break a rule, with all their violations."""
-    v = validated_sales(sales_records(spark, base_dir))
-    return v.filter(F.col("status") == "rejected").select(
-        "record_id", "loaded_at", "source_file", "row_no", "error")
+    return write_sales_validation(sales_records(spark, base_dir),
+                                  new_output_dir(spark, "sales_rejected_rows"))
 
 
-def write_sales_validation(spark: SparkSession, base_dir: str, out_dir: str) -> dict:
-    """Write valid rows as CSV and rejects as JSON Lines beside them."""
-    v = validated_sales(sales_records(spark, base_dir)).cache()
-    valid = write_valid_csv(v.filter(F.col("status") == "valid").select(*SALES_COLUMNS),
-                            f"{out_dir}/valid")
-    rejects = write_rejects_json(
-        v.filter(F.col("status") == "rejected").select(
-            "record_id", "loaded_at", "source_file", "row_no", "error"), f"{out_dir}/rejects")
-    v.unpersist()
-    return {"valid": valid, "rejects": rejects}
+def write_sales_validation(raw: DataFrame, out_dir: str) -> DataFrame:
+    """Write valid rows as CSV (``valid``) and rejects as JSON Lines (``rejects``)
+    under ``out_dir``; returns the rejects.
+
+    The validated rows are written once and all outputs read that table.
+    """
+    checked = raw.sparkSession.read.parquet(write_table(validated_sales(raw), f"{out_dir}/checked"))
+    rejects = checked.filter(F.col("status") == "rejected").select(
+        "record_id", "loaded_at", "source_file", "row_no", "error")
+    write_valid_csv(checked.filter(F.col("status") == "valid").select(*SALES_COLUMNS), f"{out_dir}/valid")
+    write_rejects_json(rejects, f"{out_dir}/rejects")
+    return rejects
 
 
 def sales_latest_records(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Current version of every sale, written as a table keyed by record_id
-    and read back from it.  The latest-delivery aggregate already leaves the
-    rows hash-partitioned by record_id, so the write adds no shuffle."""
+    """Current version of every sale, from the table that keeps them."""
     latest = latest_records(clean_sales(sales_records(spark, base_dir)))
-    path = write_keyed_table(latest, new_output_dir(spark, "sales_latest_records"),
-                             ["record_id"], clustered=True)
-    return spark.read.parquet(path)
+    return publish_if_changed(latest, f"{work_base(spark)}/sales_latest_records")
+
+
+def publish_if_changed(latest: DataFrame, table: str) -> DataFrame:
+    """Write ``latest`` as a new version under ``table`` unless the newest has the same rows.
+
+    Versions are keyed and sorted by record_id; the newest one is returned.
+    """
+    spark = latest.sparkSession
+    versions = finished_batches(spark, table)
+    if versions:
+        current = spark.read.parquet(versions[-1])
+        if current.columns == latest.columns and current.exceptAll(latest).isEmpty() \
+                and latest.exceptAll(current).isEmpty():
+            return current
+    path = f"{table}/{len(versions):012d}/{uuid.uuid4().hex}"
+    return spark.read.parquet(write_keyed_table(latest, path, ["record_id"], clustered=True))
 
 
 def current_valid_sales(raw: DataFrame) -> DataFrame:
-    """Latest delivery of each sale, kept only when it breaks no rule."""
-    latest = latest_records(clean_sales(raw))
+    """Latest delivery of each sale, kept only when it breaks no rule.
+
+    Copies of a row cannot change which delivery is the latest, so they are
+    not removed first; ``deliveries`` counts them too.
+    """
+    latest = latest_records(clean_sales(raw, dedup=False))
     return with_status(latest, sales_rules()).filter(F.col("status") == "valid")
 
 
@@ -163,6 +184,40 @@ def sales_region_category_totals(spark: SparkSession, base_dir: str) -> DataFram
                .orderBy(F.desc("total"), "region", "category"))
 
 
+def sales_region_category_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Total amount per region, category and month, for grouped bars by period."""
+    cur = current_valid_sales(sales_records(spark, base_dir))
+    return (cur.filter(F.col("category").isNotNull())
+               .groupBy("region", "category", "month").agg(F.sum("amount").alias("total")))
+
+
+def record_history(cleaned: DataFrame) -> DataFrame:
+    """Every version of a sale's values with the time span in which it was current.
+
+    A delivery opens a version when its values differ from those of the
+    delivery before it.  A sale has few deliveries, so ordering them per
+    record is bounded work.
+    """
+    values = ["month", "region", "amount", "category"]
+    by_time = Window.partitionBy("record_id").orderBy("loaded_at")
+    state = F.struct(*values)
+    before = F.lag(state).over(by_time)
+    opens = F.when(before.isNull() | ~state.eqNullSafe(before), 1).otherwise(0)
+    versions = (cleaned.withColumn("opens", opens)
+                .withColumn("version", F.sum("opens").over(by_time).cast("int"))
+                .groupBy("record_id", "version")
+                .agg(F.min("loaded_at").alias("valid_from"), F.count(F.lit(1)).alias("deliveries"),
+                     F.min_by(state, "loaded_at").alias("v")))
+    until = F.lead("valid_from").over(Window.partitionBy("record_id").orderBy("version"))
+    return versions.withColumn("valid_to", until).select(
+        "record_id", "version", "valid_from", "valid_to", *[f"v.{c}" for c in values], "deliveries")
+
+
+def sales_record_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All versions of every sale."""
+    return record_history(clean_sales(sales_records(spark, base_dir)))
+
+
 def sales_reject_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Violations per field and error type, with the rows carrying them."""
     v = sales_violations(spark, base_dir)
@@ -263,6 +318,24 @@ WHERE error IS NULL AND category IS NOT NULL GROUP BY region, category
 ORDER BY total DESC, region, category
 """
 
+SALES_REGION_CATEGORY_MONTHLY_SQL = f"""
+WITH {SALES_CLEAN_CTE}
+SELECT region, category, month, sum(amount) AS total FROM latest
+WHERE error IS NULL AND category IS NOT NULL GROUP BY region, category, month
+"""
+
+SALES_RECORD_HISTORY_SQL = f"""
+WITH {SALES_CLEAN_CTE},
+v AS (SELECT *, {{month: month, region: region, amount: amount, category: category}} AS v FROM checked),
+o AS (SELECT *, CASE WHEN row_number() OVER t > 1 AND lag(v) OVER t IS NOT DISTINCT FROM v THEN 0 ELSE 1 END AS opens
+      FROM v WINDOW t AS (PARTITION BY record_id ORDER BY loaded_at)),
+n AS (SELECT *, (sum(opens) OVER (PARTITION BY record_id ORDER BY loaded_at))::INTEGER AS version FROM o),
+g AS (SELECT record_id, version, min(loaded_at) AS valid_from, any_value(v) AS v, count(*) AS deliveries
+      FROM n GROUP BY record_id, version)
+SELECT record_id, version, valid_from, lead(valid_from) OVER (PARTITION BY record_id ORDER BY version) AS valid_to,
+       v.month, v.region, v.amount, v.category, deliveries FROM g
+"""
+
 SALES_REJECT_SUMMARY_SQL = f"""
 WITH {SALES_CLEAN_CTE}, v AS ({_VIOLATIONS_BODY})
 SELECT field, error_type, count(*) AS violations,

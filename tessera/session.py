@@ -2,13 +2,14 @@
 
 On a cluster the shared folder named by ``spark.checkpoint.dir`` is used,
 so outputs and checkpoints survive the loss of any executor.  Only when the
-setting is absent (a local session, as in tests) is a fresh local folder
-created and set.  Every output goes to a new folder of its own; nothing
+setting is absent in a local session, as in tests, is a fresh local folder
+created and set; a cluster without the setting is an error.  Every output goes to a new folder of its own; nothing
 existing is overwritten or removed.
 """
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -22,6 +23,8 @@ def work_base(spark: SparkSession) -> str:
     sc = spark.sparkContext
     base = sc.getConf().get(CHECKPOINT_SETTING, None) or sc.getCheckpointDir()
     if not base:
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):
+            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         base = tempfile.mkdtemp(prefix="tessera-work-")
         sc.setCheckpointDir(base)
     return base.rstrip("/")

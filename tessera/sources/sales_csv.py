@@ -26,14 +26,14 @@ def strip_line(text: Column, line: Column, all_cr: bool = False) -> Column:
     """Remove the byte-order mark from line 1 and the trailing carriage
     return (all of them with ``all_cr``)."""
     no_bom = F.when(line == 1, F.regexp_replace(text, f"^{BOM}", "")).otherwise(text)
-    return F.regexp_replace(no_bom, "\r+$" if all_cr else "\r$", "")
+    return F.regexp_replace(no_bom, r"\r+\z" if all_cr else r"\r\z", "")
 
 
 def split_fields(text: Column) -> Column:
-    """Struct of the four text fields; quotes removed, missing trailing
-    fields null."""
+    """Struct of the four text fields, split on commas outside double quotes;
+    missing trailing fields are null.  A backslash is ordinary text."""
     return F.from_csv(text, F.lit(SALES_TEXT_SCHEMA),
-                      {"mode": "PERMISSIVE", "ignoreLeadingWhiteSpace": "false",
+                      {"mode": "PERMISSIVE", "escape": '"', "ignoreLeadingWhiteSpace": "false",
                        "ignoreTrailingWhiteSpace": "false"})
 
 
@@ -50,7 +50,8 @@ def sales_rows_from_lines(lines: DataFrame, all_cr: bool = False) -> DataFrame:
     numbered = positions(data, ["file"], [F.col("line")], line_chunk(F.col("line")), "row")
     parsed = numbered.select("file", "row", "line", split_fields(F.col("__t")).alias("f"))
     return parsed.select("file", "row", "line",
-                         *[empty_to_null(F.col(f"f.{c}")).alias(c) for c in SALES_FIELDS])
+                         *[empty_to_null(F.replace(F.col(f"f.{c}"), F.lit('"'), F.lit(""))).alias(c)
+                           for c in SALES_FIELDS])
 
 
 def scan_csv_bom(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:

@@ -2,9 +2,8 @@
 objects, sometimes written after a Python-style ``name =`` assignment.
 
 The text is never evaluated: the assignment prefix is removed with a
-pattern and the rest is parsed as JSON into Spark's VARIANT type, which
-keeps each value's JSON type, so ``amount`` is taken only when it is a JSON
-number and a string such as ``"1,234"`` gives null.  Files that do not
+pattern and the rest is parsed as JSON.  ``amount`` is taken only when it
+is a JSON number and a string such as ``"1,234"`` gives null.  Files that do not
 parse as a JSON array give no rows and are reported separately.
 """
 
@@ -18,6 +17,8 @@ from pyspark.sql import functions as F
 # An identifier (Unicode letters allowed) followed by optional spaces and '='.
 ASSIGNMENT_PREFIX = r"^[\s\p{Z}]*[\p{L}_][\p{L}\p{N}_]*[ \t]*="
 ARRAY_START = r"^[\s\p{Z}]*\["
+RECORDS_SCHEMA = ("records array<struct<region: string, category: string, amount: variant, "
+                  "month: string>>")
 NUMERIC_VARIANT_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
 
@@ -35,41 +36,36 @@ def is_plain_array(content: Column) -> Column:
 
 
 def parsed_files(files: DataFrame) -> DataFrame:
-    """``(file, doc)``: the parsed array, or null when the file is no JSON
-    array."""
-    doc = F.try_parse_json(F.trim(json_body(F.col("content"))))
-    is_array = F.schema_of_variant(doc).startswith("ARRAY")
-    return files.select("file", F.when(is_array, doc).alias("doc"))
+    """``(file, records)``: the array of records, or null when the file is no
+    JSON array of objects.
 
+    The text is wrapped in an object, so anything after the array makes it
+    invalid.  Only ``amount`` keeps its JSON type, as a VARIANT; a whole file
+    as one VARIANT would be limited in size.
+    """
+    wrapped = F.concat(F.lit('{"records":'), json_body(F.col("content")), F.lit("}"))
+    return files.select("file", F.from_json(wrapped, RECORDS_SCHEMA)["records"].alias("records"))
 
-def _string_field(v: Column, key: str) -> Column:
-    return F.try_variant_get(v, f"$.{key}", "string")
 
-
-def _number_field(v: Column, key: str) -> Column:
-    x = F.try_variant_get(v, f"$.{key}", "variant")
-    kind = F.schema_of_variant(x)
-    numeric = kind.isin(*NUMERIC_VARIANT_TYPES) | kind.startswith("DECIMAL")
-    return F.when(x.isNotNull() & numeric, F.try_variant_get(x, "$", "double"))
+def json_number(v: Column) -> Column:
+    """A VARIANT's value as a double when it is a JSON number, else null."""
+    kind = F.schema_of_variant(v)
+    return F.when(kind.isin(*NUMERIC_VARIANT_TYPES) | kind.startswith("DECIMAL"),
+                  F.try_variant_get(v, "$", "double"))
 
 
 def records_from_files(files: DataFrame) -> DataFrame:
     """One row per array element: ``file, position, region, category,
     amount, month``; position is 1-based.  Each file is one task's work,
     and files are spread over all tasks."""
-    docs = parsed_files(files).filter(F.col("doc").isNotNull())
-    items = F.try_variant_get(F.col("doc"), "$", "array<variant>")
-    elems = docs.select("file", F.posexplode(items).alias("pos", "v"))
-    elems = elems.select("file", (F.col("pos") + 1).cast("bigint").alias("position"), "v")
-    return elems.select("file", "position", _string_field(F.col("v"), "region").alias("region"),
-                        _string_field(F.col("v"), "category").alias("category"),
-                        _number_field(F.col("v"), "amount").alias("amount"),
-                        _string_field(F.col("v"), "month").alias("month"))
+    records = parsed_files(files).select("file", F.posexplode("records").alias("pos", "r"))
+    return records.select("file", (F.col("pos") + 1).cast("bigint").alias("position"), "r.region",
+                          "r.category", json_number(F.col("r.amount")).alias("amount"), "r.month")
 
 
 def unparsable_files(files: DataFrame) -> DataFrame:
     """Names of the files that are not a JSON array (after the prefix)."""
-    return parsed_files(files).filter(F.col("doc").isNull()).select("file")
+    return parsed_files(files).filter(F.col("records").isNull()).select("file")
 
 
 def read_json_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:

@@ -1,11 +1,11 @@
 """Streaming ingest of census CSV files as they land.
 
-Files arrive whole (all lines of a delivered CSV file in one arriving
-Parquet file of lines, or one text file in a landing folder).  Each
-micro-batch parses the new files with or without header, appends the typed
-rows, and records the ingested file names in a ledger; files already in the
-ledger are skipped, so a file landing again is ingested once.  Progress is
-checkpointed and every write is tied to its batch id.
+Lines arrive in any order and in any number of Parquet files, or as whole
+text files in a landing folder.  Each micro-batch parses its lines and
+appends them; a line that was seen before, because its file landed again, is
+left out by streaming deduplication.  Whether a file has a header is known
+from its first line, which may arrive last, so that is joined when the rows
+are read.  Progress is checkpointed and every write is tied to its batch id.
 """
 
 from __future__ import annotations
@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from tessera.plans.ingest import _CENSUS_LINES_CTE
 from tessera.session import new_output_dir
-from tessera.sources.census_csv import CENSUS_FIELDS, census_rows_from_lines
+from tessera.sources.census_csv import (CENSUS_FIELDS, drop_one_cr, is_header_line,
+                                        parse_census_line)
 from tessera.streaming.sources import read_appended, run_to_end, table_stream, write_batch_once
 
 ROW_COLUMNS = ("file", "line", "has_header") + CENSUS_FIELDS
@@ -24,7 +25,7 @@ ROW_SCHEMA = ("file string, line bigint, has_header boolean, age bigint, workcla
               "occupation string, relationship string, race string, sex string, "
               "capital_gain bigint, capital_loss bigint, hours_per_week bigint, "
               "native_country string, income string")
-LEDGER_SCHEMA = "file string"
+LINE_SCHEMA = ROW_SCHEMA.replace("has_header", "is_header") + ", is_empty boolean"
 
 
 def lines_of_text_files(files: DataFrame) -> DataFrame:
@@ -34,19 +35,16 @@ def lines_of_text_files(files: DataFrame) -> DataFrame:
 
 
 def start_ingest(lines: DataFrame, out_dir: str, checkpoint: str):
-    """Ingest arriving census lines into ``out_dir/rows``."""
-    rows_base, ledger_base = f"{out_dir}/rows", f"{out_dir}/ledger"
+    """Ingest arriving census lines into ``out_dir/lines``."""
+    text = drop_one_cr(F.col("text"))
+    parsed = lines.dropDuplicates(["file", "line"]).select(
+        "file", "line", F.coalesce((F.col("line") == 1) & is_header_line(text), F.lit(False)).alias("is_header"),
+        *parse_census_line(text), (text == "").alias("is_empty"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        seen = read_appended(spark, ledger_base, LEDGER_SCHEMA)
-        fresh = batch.join(seen, "file", "left_anti").persist()
-        write_batch_once(census_rows_from_lines(fresh).select(*ROW_COLUMNS), rows_base,
-                         batch_id)
-        write_batch_once(fresh.select("file").distinct(), ledger_base, batch_id)
-        fresh.unpersist()
-
-    return (lines.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+        write_batch_once(batch, f"{out_dir}/lines", batch_id)
+
+    return (parsed.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
 
 
@@ -59,7 +57,10 @@ def landing_folder_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def ingested_rows(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_appended(spark, f"{out_dir}/rows", ROW_SCHEMA)
+    """Typed rows of all files whose first line has arrived, without header and empty lines."""
+    lines = read_appended(spark, f"{out_dir}/lines", LINE_SCHEMA)
+    headers = lines.filter("line = 1").select("file", F.col("is_header").alias("has_header"))
+    return lines.filter("not is_header and not is_empty").join(headers, "file").select(*ROW_COLUMNS)
 
 
 def stream_census_file_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
