@@ -62,7 +62,7 @@ def decode_ids(ranked: bytes, control: bytes, data: bytes, n: int) -> np.ndarray
     return np.frombuffer(ranked, "<u4")[ranks]
 
 
-def word_encoder(state: dict, cache_words: int = 1_000_000):
+def word_encoder(state: dict, cache_words: int = 700_000):
     """A function from a text to the bytes of its 32-bit ids.
 
     The vocabulary splits a text before the blank that precedes a word, and
@@ -111,7 +111,7 @@ def word_encoder(state: dict, cache_words: int = 1_000_000):
 
 def write_token_blocks(docs: DataFrame, path: str, tokenizer_file: str, id_col: str = "doc_id",
                        text_col: str = "text", end_id: int = END_ID, block_ids: int = BLOCK_IDS,
-                       part_chars: int = 32_000_000) -> None:
+                       part_chars: int = 16_000_000) -> None:
     """Encode whole texts and write them as blocks, in ascending order of the id.
 
     Null and empty texts are a single end id.  Rows with a null id come
