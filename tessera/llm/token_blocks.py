@@ -66,7 +66,7 @@ def word_encoder(state: dict, cache_words: int = 700_000):
     """A function from a text to the bytes of its 32-bit ids.
 
     The vocabulary splits a text before the blank that precedes a word, and
-    between letters and a full stop or comma.  So each word with its blank is
+    between letters and a full stop, comma or line end.  So each word with its blank is
     encoded once per Python process and then looked up.  Texts with a blank
     before other white space are encoded as a whole.  ``state`` holds the
     tokenizer's file content and keeps the first ``cache_words`` words, which
@@ -77,26 +77,43 @@ def word_encoder(state: dict, cache_words: int = 700_000):
     if "tokenizer" not in state:
         state["tokenizer"] = Tokenizer.from_str(state["content"])
         state["tokenizer"].encode_special_tokens = True
-        state["words"] = {}
-    tokenizer, known = state["tokenizer"], state["words"]
+        state["words"], state["line_starts"] = {}, {}
+    tokenizer, known, line_starts = state["tokenizer"], state["words"], state["line_starts"]
+    if len(line_starts) > cache_words // 4:
+        line_starts.clear()
 
     def ids_of(text: str) -> bytes:
         return np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     marks = {mark: ids_of(mark) for mark in ".,"}
 
+    def encoded(before: str, words: list[str]) -> list[bytes]:
+        found = tokenizer.encode_batch_fast([before + w for w in words], add_special_tokens=False)
+        return [np.array(e.ids, "<u4").tobytes() for e in found]
+
     def core(word: str) -> str:
         return word[:-1] if word[-1:] in marks and word[:-1].isalpha() else word
 
     def encode(texts: list[str]) -> list[bytes]:
         split = [None if not t or BLANK_IN_SPACE.search(t) else t.split(" ") for t in texts]
         new = set().union(*filter(None, split)).difference(known)
-        cores = list(set(map(core, new)).difference(known))
-        found = tokenizer.encode_batch_fast([" " + w for w in cores], add_special_tokens=False)
-        fresh = {w: np.array(e.ids, "<u4").tobytes() for w, e in zip(cores, found)}
+        over_line = {}
+        for word in new:
+            if ".\n" in word:
+                head, tail = word.split(".\n", 1)
+                if head.isalpha() and core(tail).isalpha():
+                    over_line[word] = head, tail
+        starts = list({core(tail) for _, tail in over_line.values()} - line_starts.keys())
+        line_starts.update(zip(starts, encoded("\n", starts)))
+        cores = list(set(map(core, new.difference(over_line))).union(
+            head for head, _ in over_line.values()).difference(known))
+        fresh = dict(zip(cores, encoded(" ", cores)))
         for word in new.difference(cores):
-            stem = word[:-1]
-            fresh[word] = (known.get(stem) or fresh[stem]) + marks[word[-1]]
+            stem, tail = over_line.get(word) or (word[:-1], "")
+            ids = (known.get(stem) or fresh[stem]) + marks["." if tail else word[-1]]
+            if tail:
+                ids += line_starts[core(tail)] + (b"" if core(tail) == tail else marks[tail[-1]])
+            fresh[word] = ids
         if len(known) < cache_words:
             known.update(fresh)
             ids_after_blank = known.__getitem__
