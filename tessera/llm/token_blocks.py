@@ -62,66 +62,53 @@ def decode_ids(ranked: bytes, control: bytes, data: bytes, n: int) -> np.ndarray
     return np.frombuffer(ranked, "<u4")[ranks]
 
 
-def word_encoder(state: dict, cache_words: int = 700_000):
-    """A function from a text to the bytes of its 32-bit ids.
-
-    The vocabulary splits a text before the blank that precedes a word, and
-    between letters and a full stop, comma or line end.  So each word with its blank is
-    encoded once per Python process and then looked up.  Texts with a blank
-    before other white space are encoded as a whole.  ``state`` holds the
-    tokenizer's file content and keeps the first ``cache_words`` words, which
-    include all frequent ones.
+def word_encoder(state: dict, cache_words: int = 300_000):
+    """A function from a list of texts to the bytes of their 32-bit ids.
+
+    The vocabulary splits a text before the blank that precedes a word.  So
+    each word with its blank is encoded once per Python process and then
+    looked up; the new words of a list are encoded in one go and told apart by
+    the ids that begin with a blank.  Texts with a blank before other white
+    space are encoded as a whole.  ``state`` holds the tokenizer's file
+    content and keeps about the first ``cache_words`` words, which include all
+    frequent ones.
     """
     from tokenizers import Tokenizer
 
     if "tokenizer" not in state:
-        state["tokenizer"] = Tokenizer.from_str(state["content"])
-        state["tokenizer"].encode_special_tokens = True
-        state["words"], state["line_starts"] = {}, {}
-    tokenizer, known, line_starts = state["tokenizer"], state["words"], state["line_starts"]
-    if len(line_starts) > cache_words // 4:
-        line_starts.clear()
-
-    def ids_of(text: str) -> bytes:
-        return np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    marks = {mark: ids_of(mark) for mark in ".,"}
-
-    def encoded(before: str, words: list[str]) -> list[bytes]:
-        found = tokenizer.encode_batch_fast([before + w for w in words], add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
-
-    def core(word: str) -> str:
-        return word[:-1] if word[-1:] in marks and word[:-1].isalpha() else word
-
-    def encode(texts: list[str]) -> list[bytes]:
+        tokenizer = state["tokenizer"] = Tokenizer.from_str(state["content"])
+        tokenizer.encode_special_tokens = True
+        state["after_blank"] = np.zeros(tokenizer.get_vocab_size(), bool)
+        # Byte-level vocabularies write a blank as Ġ.
+        state["after_blank"][[i for token, i in tokenizer.get_vocab().items() if token.startswith("Ġ")]] = True
+        state["words"] = {}
+    tokenizer, after_blank, known = state["tokenizer"], state["after_blank"], state["words"]
+
+    def ids_of(text: str) -> np.ndarray:
+        return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+    known[""] = ids_of(" ").tobytes()
+
+    def encode_words(words: list[str]) -> dict[str, bytes]:
+        ids = ids_of("".join([" " + w for w in words]))
+        starts = np.flatnonzero(after_blank[ids])
+        if len(starts) != len(words):
+            return {w: ids_of(" " + w).tobytes() for w in words}
+        content, cuts = ids.tobytes(), [*(4 * starts).tolist(), 4 * len(ids)]
+        return {w: content[i:j] for w, i, j in zip(words, cuts, cuts[1:])}
+
+    def encode(texts: list[str | None]) -> list[bytes]:
         split = [None if not t or BLANK_IN_SPACE.search(t) else t.split(" ") for t in texts]
-        new = set().union(*filter(None, split)).difference(known)
-        over_line = {}
-        for word in new:
-            if ".\n" in word:
-                head, tail = word.split(".\n", 1)
-                if head.isalpha() and core(tail).isalpha():
-                    over_line[word] = head, tail
-        starts = list({core(tail) for _, tail in over_line.values()} - line_starts.keys())
-        line_starts.update(zip(starts, encoded("\n", starts)))
-        cores = list(set(map(core, new.difference(over_line))).union(
-            head for head, _ in over_line.values()).difference(known))
-        fresh = dict(zip(cores, encoded(" ", cores)))
-        for word in new.difference(cores):
-            stem, tail = over_line.get(word) or (word[:-1], "")
-            ids = (known.get(stem) or fresh[stem]) + marks["." if tail else word[-1]]
-            if tail:
-                ids += line_starts[core(tail)] + (b"" if core(tail) == tail else marks[tail[-1]])
-            fresh[word] = ids
+        fresh = encode_words(list(set().union(*(words[1:] for words in split if words)).difference(known)))
         if len(known) < cache_words:
             known.update(fresh)
             ids_after_blank = known.__getitem__
         else:
             def ids_after_blank(word: str) -> bytes:
                 return known.get(word) or fresh[word]
-        return [ids_of(t or "") if words is None else
-                ids_of(words[0]) + b"".join(map(ids_after_blank, words[1:])) for t, words in zip(texts, split)]
+        return [ids_of(t or "").tobytes() if words is None else
+                ids_of(words[0]).tobytes() + b"".join(map(ids_after_blank, words[1:]))
+                for t, words in zip(texts, split)]
 
     return encode
 

@@ -131,3 +131,20 @@ def test_pipeline_over_stored_tables(spark):
     docs = queries.read_table(spark, tables, "documents")
     result = corpus_pipeline.run(spark, tables)
     assert 0 < result.count() and result.join(docs, "doc_id", "left_anti").count() == 0
+
+
+def test_word_encoder_equals_direct_encoding_of_odd_texts():
+    from tokenizers import Tokenizer
+    pieces = ["a", "Bc", " ", "  ", "\n", "\t", "\r", ".", ",", "'s", "12", "é", "́", " ", "　", "中", "Ġ",
+              "<|endoftext|>", "\U0001f600", "\x00", "\x1c", "-"]
+    rng = np.random.default_rng(4)
+    texts = [None, *("".join(rng.choice(pieces, rng.integers(12))) for _ in range(3000))]
+    with open(queries.tokenizer_file(), encoding="utf-8") as file:
+        content = file.read()
+    tokenizer = Tokenizer.from_str(content)
+    tokenizer.encode_special_tokens = True
+    wanted = [tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
+    for cache_words in (50, 10_000):
+        encode = token_blocks.word_encoder({"content": content}, cache_words)
+        found = [ids for i in range(0, len(texts), 300) for ids in encode(texts[i:i + 300])]
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == wanted
