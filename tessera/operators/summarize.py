@@ -8,12 +8,15 @@ columns into ``(column, value)`` rows first and shuffle once for all of them.
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.clean import q
+from tessera.session import new_output_dir
 
 QUARTILES = (0.25, 0.5, 0.75)
 DECILES = tuple(k / 10 for k in range(11))
@@ -187,23 +190,74 @@ def box_stats(df: DataFrame, key: str, col: str, approx: bool = False) -> DataFr
                      F.sum("__w").cast("bigint").alias("rows")))
 
 
+def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float]) -> dict[str, list[float]]:
+    """Interpolated quantiles ``probs`` of each column; an empty list for a column without values.
+
+    Rows are reduced to counts per distinct value, which are written in value
+    order over many parts.  The row count of each part tells which parts hold
+    the wanted ranks, and only those are read again, so no task holds all
+    distinct values.  The parts' counts and the values found reach the driver.
+    """
+    if not cols:
+        return {}
+    spark = df.sparkSession
+    path = new_output_dir(spark, "value_counts")
+    (melt(df, cols, value_type="double").filter(F.col("value").isNotNull())
+     .groupBy("column", "value").agg(F.count(F.lit(1)).alias("rows"))
+     .repartitionByRange("column", "value").withColumn("part", F.spark_partition_id())
+     .write.parquet(path))
+    counts = spark.read.schema("column string, value double, rows bigint, part int").parquet(path)
+    parts = defaultdict(list)
+    for column, part, rows in (counts.groupBy("column", "part").agg(F.sum("rows"))
+                               .orderBy("column", "part").collect()):
+        parts[column].append((part, rows))
+
+    sizes = {c: sum(rows for _, rows in parts[c]) for c in cols}
+    wanted = []
+    for c in cols:
+        ranks = {f((sizes[c] - 1) * p) for p in probs for f in (math.floor, math.ceil)} if sizes[c] else ()
+        for rank in ranks:
+            before = 0
+            for part, rows in parts[c]:
+                if rank < before + rows:
+                    wanted.append((c, part, rank, rank - before))
+                    break
+                before += rows
+    if not wanted:
+        return {c: [] for c in cols}
+    upto = F.sum("rows").over(Window.partitionBy("column", "part").orderBy("value"))
+    places = F.broadcast(spark.createDataFrame(wanted, "column string, part int, rank bigint, place bigint"))
+    found = {(r["column"], r["rank"]): r["value"] for r in (
+        counts.filter(F.col("part").isin(sorted({w[1] for w in wanted}))).withColumn("upto", upto)
+        .join(places, ["column", "part"])
+        .filter((F.col("place") < F.col("upto")) & (F.col("place") >= F.col("upto") - F.col("rows")))
+        .select("column", "rank", "value").collect())}
+
+    def quantile(c: str, p: float) -> float:
+        at = (sizes[c] - 1) * p
+        low, high = math.floor(at), math.ceil(at)
+        if low == high or found[c, low] == found[c, high]:
+            return found[c, low]
+        return (high - at) * found[c, low] + (at - low) * found[c, high]
+
+    return {c: [quantile(c, p) for p in probs] if sizes[c] else [] for c in cols}
+
+
 def quantile_edges(df: DataFrame, col: str, probs: Sequence[float] = DECILES,
                    approx: bool = False) -> list[float]:
     """Distinct quantile edges of non-null ``col``, ascending.
 
-    The edges are a fitted parameter of at most ``len(probs)`` numbers; only
-    they reach the driver.
+    The edges are a fitted parameter of at most ``len(probs)`` numbers.
     """
-    row = df.agg(quantile_expr(col, probs, approx).alias("e")).collect()[0]
-    return sorted(set(row["e"] or []))
+    if approx:
+        return sorted(set(df.agg(quantile_expr(col, probs, approx=True)).first()[0] or []))
+    return multi_quantile_edges(df, [col], probs)[col]
 
 
 def multi_quantile_edges(df: DataFrame, cols: Sequence[str],
-                         probs: Sequence[float] = DECILES,
-                         approx: bool = False) -> dict[str, list[float]]:
-    """``quantile_edges`` of several columns from one aggregate."""
-    row = df.agg(*[quantile_expr(c, probs, approx).alias(c) for c in cols]).collect()[0]
-    return {c: sorted(set(row[c] or [])) for c in cols}
+                         probs: Sequence[float] = DECILES) -> dict[str, list[float]]:
+    """Exact ``quantile_edges`` of several columns at once."""
+    return {c: sorted(set(edges)) for c, edges in exact_quantiles(df, cols, probs).items()}
 
 
 def bin_expr(x: Column, edges: Sequence[float]) -> Column:

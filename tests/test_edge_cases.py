@@ -250,3 +250,19 @@ def test_census_lines_with_and_without_header(spark):
 def test_check_labels_passes_clean_labels(spark):
     df = spark.createDataFrame([("<=50K",), (">50K",)], "income string")
     check_labels(df, "income", {"<=50K": 0, ">50K": 1})
+
+
+def test_exact_quantiles_over_many_parts(spark):
+    rng = np.random.default_rng(5)
+    spread, ties = rng.normal(size=3001), rng.integers(0, 4, 3001)
+    df = spark.createDataFrame([(float(a), int(b) if b else None, None) for a, b in zip(spread, ties)],
+                               "spread double, ties int, nothing double").repartition(5)
+    probs = [0, 0.1, 0.25, 0.5, 0.77, 1]
+    coalescing = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(coalescing)
+    spark.conf.set(coalescing, "false")
+    found = summarize.exact_quantiles(df, ["spread", "ties", "nothing"], probs)
+    spark.conf.set(coalescing, before)
+    assert found["spread"] == pytest.approx(np.quantile(spread, probs).tolist())
+    assert found["ties"] == pytest.approx(np.quantile(ties[ties > 0], probs).tolist())
+    assert found["nothing"] == []
