@@ -6,12 +6,14 @@ Windows of template words are hashed and joined with those of the benchmark
 items.  Where many windows of an item line up in a document, the values
 behind the placeholders are compared: in a question with changed parameters,
 each value of the benchmark turns into one value of the document throughout.
+Each way to line them up is judged on its own, so that another copy of the
+item, or its own parallel clauses, don't blur the comparison.
 Everything is DataFrame operations.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from tessera.llm.common import BROADCAST_ROWS, stored
 
@@ -44,14 +46,28 @@ def window_hashes(words: Column, width: int) -> Column:
         F.sequence(F.lit(1), F.size(words) - width + 1), lambda i: F.xxhash64(F.slice(words, i, width))))
 
 
+def alignments(shift: Column, windows: Column) -> Column:
+    """The ways to line up an item of so many windows that a match at ``shift`` is part of.
+
+    They are its own shift, for copies without inserted words; the two
+    overlapping ranges of shifts around it, for copies with some, where the
+    ranges are too narrow to hold two copies; and the whole document.
+    """
+    half = F.greatest(F.lit(1), F.floor(windows / 2))
+    near = F.floor(shift / half)
+    return F.array(*[F.struct(F.lit(kind).alias("kind"), at.cast("long").alias("at"))
+                     for kind, at in ((0, shift), (1, near), (1, near - 1), (2, F.lit(0)))])
+
+
 def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                        item_col: str = "item_id", item_text_col: str = "text", width: int = 5,
                        least_share: float = 0.5, least_consistency: float = 0.8) -> DataFrame:
     """(id, item, share, consistency) per document and benchmark item found in it.
 
-    ``share`` is the part of the item's windows that occur in the document,
-    ``consistency`` the part of its placeholder values that turn into one
-    value each.  Items with fewer than ``width`` words say too little and are
+    ``share`` is the part of the item's windows that line up in the document,
+    ``consistency`` the part of the placeholder values in them that turn into
+    one value each.  An item is found if one of its :func:`alignments` reaches
+    both limits; the figures are those of the fullest one that does.  Items with fewer than ``width`` words say too little and are
     never found.  Null texts hold nothing; rows with a null id are skipped;
     rows that repeat an id count as one document.  Other columns are neither
     read nor returned.
@@ -71,17 +87,22 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
 
     sizes = item_windows.groupBy("item").agg(F.countDistinct("window").alias("windows"))
     matches = found.join(item_windows, "window")
-    shares = (matches.groupBy("id", "item").agg(F.countDistinct("window").alias("common")).join(sizes, "item")
-              .withColumn("share", F.col("common") / F.col("windows")).where(F.col("share") >= least_share))
-    candidates = stored(shares.select("id", "item", "share"), "candidates")
-
-    values = items.select("item", F.posexplode(template_words(F.col("text"), values=True))
-                          .alias("value_at", "value")).where(F.col("value") < "\x04")
-    aligned = (matches.join(candidates, ["id", "item"])
-               .groupBy("id", "item", (F.col("at") - F.col("item_at")).alias("shift"))
-               .agg(F.min("item_at").alias("first"), (F.max("item_at") + width - 1).alias("last")))
-    places = (aligned.join(values, "item").where("value_at between first and last")
-              .select("id", F.struct("item", "value", (F.col("value_at") + F.col("shift")).alias("at")).alias("place"))
+    candidates = stored(matches.groupBy("id", "item").agg(F.countDistinct("window").alias("common")).join(sizes, "item")
+                        .where(F.col("common") / F.col("windows") >= least_share).select("id", "item", "windows"),
+                        "candidates")
+    matches = stored(matches.join(candidates, ["id", "item"]).withColumn("shift", F.col("at") - F.col("item_at")),
+                     "candidate-matches")
+    aligned = F.explode(alignments(F.col("shift"), F.col("windows"))).alias("aligned")
+    shares = (matches.select("id", "item", "window", "windows", aligned).groupBy("id", "item", "aligned")
+              .agg((F.countDistinct("window") / F.first("windows")).alias("share"))
+              .where(F.col("share") >= least_share))
+
+    values = (items.select("item", F.posexplode(template_words(F.col("text"), values=True)).alias("value_at", "value"))
+              .where(F.col("value") < "\x04")
+              .withColumn("item_at", F.explode(F.sequence(F.col("value_at") - width + 1, F.col("value_at")))))
+    places = (matches.withColumn("run", F.count("*").over(Window.partitionBy("id", "item", "shift")))
+              .join(values, ["item", "item_at"])
+              .select("id", F.struct("item", "windows", "value_at", "value", "shift", "run").alias("place"))
               .groupBy("id").agg(F.collect_set("place").alias("places")))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(F.col("text").isNotNull())
     places = stored(places, "value-places")
@@ -89,15 +110,21 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     held = (texts.join(F.broadcast(places) if small else places, "id")
             .withColumn("words", template_words(F.col("text"), values=True))
             .select("id", F.explode(F.transform("places", lambda p: F.struct(
-                p["item"].alias("item"), p["value"].alias("value"),
-                F.try_element_at("words", (p["at"] + 1).cast("int")).alias("held")))).alias("pair"))
-            .select("id", "pair.*"))
-    consistency = held.groupBy("id", "item").agg(
-        (F.countDistinct("value") / F.countDistinct("value", F.coalesce("held", F.lit("")))).alias("consistency"))
-    return (candidates.join(consistency, ["id", "item"], "left")
+                p.alias("place"),
+                F.try_element_at("words", (p["value_at"] + p["shift"] + 1).cast("int")).alias("held")))).alias("pair"))
+            .select("id", "pair.place.*", "pair.held")
+            .where(F.substring("held", 1, 1) == F.substring("value", 1, 1)))
+    # Where matches at several shifts hold a value, the longest one counts, and of equal ones that with the same value.
+    turned = (held.select("id", "item", "value_at", "value", "held", "run", aligned)
+              .groupBy("id", "item", "aligned", "value_at", "value")
+              .agg(F.max(F.struct("run", F.col("held") == F.col("value"), "held"))["held"].alias("held")))
+    consistency = turned.groupBy("id", "item", "aligned").agg(
+        (F.countDistinct("value") / F.countDistinct("value", "held")).alias("consistency"))
+    return (shares.join(consistency, ["id", "item", "aligned"], "left")
             .withColumn("consistency", F.coalesce("consistency", F.lit(1.0)))
             .where(F.col("consistency") >= least_consistency)
-            .select(F.col("id").alias(id_col), F.col("item").alias(item_col), "share", "consistency"))
+            .groupBy("id", "item").agg(F.max(F.struct("share", "consistency")).alias("best"))
+            .select(F.col("id").alias(id_col), F.col("item").alias(item_col), "best.share", "best.consistency"))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:

@@ -70,6 +70,21 @@ def test_contamination_with_other_values(spark, make_docs):
     assert {r["doc_id"] for r in contamination.drop_contaminated(docs, items).collect()} >= {2, 3, 5}
 
 
+def test_contamination_with_parallel_clauses_and_several_copies(spark, make_docs):
+    clauses = [f"{name} buys {n} red apples" for name, n in zip(("Tom", "Ann", "Ben", "Eva", "Max", "Ida"), range(3, 15, 2))]
+    parallel = " and ".join(clauses) + ". How many apples do they buy?"
+    route = ("A train leaves the old station at 9 and travels 120 km before the driver Anna stops, "
+             "then it travels 120 km more and the driver Anna rests")
+    changed = route.replace("120", "75").replace("Anna", "Omar").replace("at 9", "at 11")
+    longer = [t.replace("old station", "old and very grey station").replace("km more", "km or so more") for t in (route, changed)]
+    docs = make_docs([parallel, f"{prose(1, 30)} {parallel} {prose(2, 30)}", f"{route}. {prose(3, 20)} {changed}.",
+                      parallel.replace("and Eva", "and then Eva"), f"{longer[0]}. {prose(4, 20)} {longer[1]}."])
+    items = spark.createDataFrame([(1, parallel), (2, route)], "item_id int, text string")
+    found = {(r["doc_id"], r["item_id"]): r for r in contamination.find_contamination(docs, items).collect()}
+    assert set(found) == {(0, 1), (1, 1), (2, 2), (3, 1), (4, 2)}
+    assert found[0, 1]["share"] == found[0, 1]["consistency"] == found[2, 2]["consistency"] == 1
+
+
 def test_contamination_odd_rows(odd_docs):
     items = odd_docs.selectExpr("doc_id item_id", "text").where("length(text) < 1000")
     found = contamination.find_contamination(odd_docs, items)
