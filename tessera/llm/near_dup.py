@@ -25,10 +25,18 @@ from tessera.llm.components import connected_components
 from tessera.llm.sketches import band_keys, shingle_hashes, similarity_sketch
 
 WIDTH = 5
-BANDS, ROWS = 20, 6
+SKETCH_SIZE = 120
+#: The greatest chance that a pair just as similar as asked shares no band.
+MISSED = 1e-4
 
 
-def sketch_documents(docs: DataFrame, id_col: str, text_col: str, width: int = WIDTH) -> DataFrame:
+def bands_for(percent: int) -> int:
+    """The fewest bands of a sketch with which pairs of this similarity are not missed."""
+    return next((bands for bands in range(1, SKETCH_SIZE) if SKETCH_SIZE % bands == 0
+                 and (1 - (percent / 100) ** (SKETCH_SIZE // bands)) ** bands < MISSED), SKETCH_SIZE)
+
+
+def sketch_documents(docs: DataFrame, id_col: str, text_col: str, n_bands: int, width: int = WIDTH) -> DataFrame:
     """(id, n_shingles, content, bands) per row; ``content`` is a digest of the shingle set."""
     id_type = docs.schema[id_col].dataType.simpleString()
 
@@ -39,7 +47,7 @@ def sketch_documents(docs: DataFrame, id_col: str, text_col: str, width: int = W
                 shingles = shingle_hashes(text, width)
                 sizes.append(len(shingles))
                 contents.append(xxhash.xxh3_128_digest(shingles.tobytes()))
-                bands.append(band_keys(similarity_sketch(shingles, BANDS * ROWS), BANDS)
+                bands.append(band_keys(similarity_sketch(shingles, SKETCH_SIZE), n_bands)
                              if len(shingles) else np.empty(0, np.int64))
             yield pd.DataFrame({"id": batch["id"], "n_shingles": sizes, "content": contents, "bands": bands})
 
@@ -94,7 +102,7 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .where(both * 100 >= (F.size("of_a") + F.size("of_b") - both) * percent).select("a", "b"))
 
 
-def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 85,
+def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80,
                     width: int = WIDTH) -> DataFrame:
     """(id, n_shingles, component_id, kept) per row of ``docs``.
 
@@ -103,10 +111,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     reachable over links.  Texts without words are linked with nothing.  Rows
     that repeat an id each follow their own text; rows with a null id are
     alone, with a null component, and kept.  Other columns of ``docs`` are
-    neither read nor returned.  With 20 bands of 6 coordinates a pair at 85
-    percent stays unseen with a chance below one in 10,000.
+    neither read nor returned.  From 30 percent on, a pair just as similar as
+    asked stays unseen with a chance below one in 10,000.
     """
-    sketches = stored(sketch_documents(docs, id_col, text_col, width), "sketches")
+    sketches = stored(sketch_documents(docs, id_col, text_col, bands_for(percent), width), "sketches")
     classes = stored(sketches.where("n_shingles > 0 and id is not null").groupBy("content")
                      .agg(F.min(F.struct("id", "n_shingles", "bands")).alias("first"))
                      .select("content", "first.*"), "classes")
@@ -144,7 +152,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                         percent: int = 85) -> DataFrame:
+                         percent: int = 80) -> DataFrame:
     """The rows of ``docs`` that stay when one document of each group is kept.
 
     Of rows that repeat an id, one stays.  Rows with a null id all stay.

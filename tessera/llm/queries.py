@@ -65,8 +65,8 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The near-duplicate group of every document."""
-    return near_dup.near_duplicates(read_table(spark, tables_dir, "documents"))
+    """The near-duplicate group of every document, at a similarity of 85 percent."""
+    return near_dup.near_duplicates(read_table(spark, tables_dir, "documents"), percent=85)
 
 
 def token_checksums(spark: SparkSession, tables_dir: str) -> DataFrame:

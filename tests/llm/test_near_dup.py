@@ -4,7 +4,9 @@ import itertools
 import random
 
 import numpy as np
+import pytest
 
+import corpus_pipeline
 from made_up_texts import prose
 from tessera.llm import near_dup
 from tessera.llm.components import connected_components
@@ -18,19 +20,20 @@ def edited(text, edits, seed):
     return " ".join(words)
 
 
-def all_pairs_components(texts):
+def all_pairs_components(texts, percent):
     def shingles(text):
         words = (text or "").lower().split()
         return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
     sets, group = {i: shingles(t) for i, t in texts.items()}, {i: i for i in texts}
     for a, b in itertools.combinations(sorted(texts), 2):
-        if sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+        if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
             low, high = sorted((group[a], group[b]))
             group = {i: low if g == high else g for i, g in group.items()}
     return group, sets
 
 
-def test_groups_equal_all_pairs(make_docs):
+@pytest.mark.parametrize("percent", [80, 85])
+def test_groups_equal_all_pairs(make_docs, percent):
     texts, base = [], [prose(i, 120 + 40 * i) for i in range(6)]
     for i, text in enumerate(base):
         texts += [edited(text, n, 31 * i + n) for n in (0, 0, 1, 1, 2, 3, 4, 6, 9)]
@@ -40,14 +43,28 @@ def test_groups_equal_all_pairs(make_docs):
         texts.append(chain := edited(chain, 3, i))
     texts += [None, "", "one two", "One  two", "three", prose(7, 40) + " " + base[0], base[1].upper()]
     docs = make_docs(texts)
-    wanted, sets = all_pairs_components(dict(enumerate(texts)))
-    found = {r["doc_id"]: r for r in near_dup.near_duplicates(docs).collect()}
+    wanted, sets = all_pairs_components(dict(enumerate(texts)), percent)
+    found = {r["doc_id"]: r for r in near_dup.near_duplicates(docs, percent=percent).collect()}
     assert {i: r["component_id"] for i, r in found.items()} == wanted
     assert {i: r["n_shingles"] for i, r in found.items()} == {i: len(s) for i, s in sets.items()}
-    kept = {r["doc_id"] for r in near_dup.drop_near_duplicates(docs).collect()}
+    kept = {r["doc_id"] for r in near_dup.drop_near_duplicates(docs, percent=percent).collect()}
     assert kept == set(wanted.values())
 
 
+def test_pipeline_drops_pairs_from_80_percent_on(spark, make_docs):
+    words = prose(5, 124).split()
+    # 120 shingles each, of which 108 are common to both: 108 / 132, or 82 percent.
+    docs = make_docs([" ".join(words), " ".join(words[12:] + [f"end{i}" for i in range(12)])])
+    assert [r["doc_id"] for r in corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "").collect()] == [0]
+
+
+def test_bands_miss_few_pairs():
+    assert near_dup.bands_for(85) == 20
+    for percent in range(30, 101):
+        bands = near_dup.bands_for(percent)
+        assert (1 - (percent / 100) ** (near_dup.SKETCH_SIZE // bands)) ** bands < 1e-4
+
+
 def test_sketch_agreement_estimates_similarity():
     a = np.arange(1000, dtype=np.uint64) * np.uint64(7919)
     agreement = similarity_sketch(a, 600) == similarity_sketch(a[200:], 600)
