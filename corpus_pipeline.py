@@ -6,7 +6,7 @@ return whole documents.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tessera.llm import contamination, mixing, near_dup, quality, token_blocks
 from tessera.llm.common import broadcast_if_small, stored
@@ -37,8 +37,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write the corpus as token blocks; returns position, length and checksum per document."""
-    return token_blocks.token_digest(docs, tokenizer_file())
+    """Write the corpus as token blocks; returns position, length and checksum per document.
+
+    The blocks keep the order in which the mixed documents are stored, so
+    ``docs`` must be read from Parquet files.
+    """
+    stored_order = F.struct("_metadata.file_name", "_metadata.row_index")
+    return token_blocks.token_digest(docs, tokenizer_file(), order=stored_order)
 
 
 STAGES = [

@@ -1,7 +1,7 @@
 """Token ids of a corpus in a compact binary format, and back.
 
-The corpus is one long sequence of ids in ascending document order, each
-document ending with an end id.  It is stored as a Parquet table of blocks
+The corpus is one long sequence of ids in document order, each document
+ending with an end id.  It is stored as a Parquet table of blocks
 that decode on their own.  In a block, ids are ranked by their frequency
 there, so that the most frequent take one byte and all others two to four.
 The byte counts stand apart from the bytes, two bits per id, four ids to a
@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from tessera.llm.common import broadcast_if_small
 from tessera.session import new_output_dir
@@ -115,10 +115,10 @@ def word_encoder(state: dict, cache_words: int = 300_000):
 
 def write_token_blocks(docs: DataFrame, path: str, tokenizer_file: str, id_col: str = "doc_id",
                        text_col: str = "text", end_id: int = END_ID, block_ids: int = BLOCK_IDS,
-                       part_chars: int = 16_000_000) -> None:
-    """Encode whole texts and write them as blocks, in ascending order of the id.
+                       part_chars: int = 16_000_000, order: Column | None = None) -> None:
+    """Encode whole texts and write them as blocks, in ascending ``order``, by default of the id.
 
-    Null and empty texts are a single end id.  Rows with a null id come
+    Null and empty texts are a single end id.  Rows with a null order come
     first; rows that repeat an id are all written.  A part holds about
     ``part_chars`` characters; a block ends after the document that brings it
     to ``block_ids``.
@@ -154,10 +154,11 @@ def write_token_blocks(docs: DataFrame, path: str, tokenizer_file: str, id_col:
         if keys:
             yield block()
 
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
+                       (F.col(id_col) if order is None else order).alias("order"))
     characters = rows.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
     parts = int(characters // part_chars) + 1
-    (rows.repartitionByRange(parts, "id").sortWithinPartitions("id", "text")
+    (rows.repartitionByRange(parts, "order").sortWithinPartitions("order", "id", "text").select("id", "text")
      .mapInPandas(encode, f"block int, docs array<struct<id:{id_type},n:long>>, n_ids long,"
                           " ranked binary, control binary, data binary")
      .withColumn("part", F.spark_partition_id()).write.parquet(path))
@@ -186,13 +187,14 @@ def read_token_blocks(spark: SparkSession, path: str, id_name: str = "doc_id") -
             .mapInPandas(decode, f"id {id_type}, start long, ids binary").withColumnRenamed("id", id_name))
 
 
-def token_digest(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Write ``docs`` as token blocks, read them back, and sum up each document.
+def token_digest(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text",
+                 order: Column | None = None) -> DataFrame:
+    """Write ``docs`` as token blocks in ascending ``order``, by default of the id, read them back, and sum up each document.
 
     Returns (id, start, n_tokens, ids_crc32), the checksum over the ids as
     little-endian 32-bit integers.
     """
     path = new_output_dir(docs.sparkSession, "token-blocks")
-    write_token_blocks(docs, path, tokenizer_file, id_col, text_col)
+    write_token_blocks(docs, path, tokenizer_file, id_col, text_col, order=order)
     return read_token_blocks(docs.sparkSession, path, id_col).select(
         id_col, "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))

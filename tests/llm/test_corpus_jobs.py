@@ -10,6 +10,7 @@ import pytest
 import corpus_pipeline
 from made_up_texts import prose
 from tessera.llm import contamination, mixing, neighbours, placement, queries, token_blocks
+from tessera.llm.common import stored
 from tessera.session import new_output_dir
 
 
@@ -115,6 +116,14 @@ def test_token_blocks_round_trip(spark, make_docs):
         start += len(ids)
 
 
+def test_pipeline_tokens_keep_the_mixed_order(spark, make_docs):
+    docs = make_docs([prose(i, 20) for i in range(300)])
+    mixed = stored(mixing.mix_sources(docs).repartition(3, "text"), "mixed")
+    in_order = [r["doc_id"] for r in mixed.orderBy("_metadata.file_name", "_metadata.row_index").collect()]
+    tokens = corpus_pipeline.encode_tokens(spark, mixed, "").orderBy("start").collect()
+    assert [r["doc_id"] for r in tokens] == in_order != sorted(in_order)
+
+
 def test_token_digest_of_odd_rows(odd_docs):
     rows = token_blocks.token_digest(odd_docs, queries.tokenizer_file()).collect()
     end = zlib.crc32(np.array([2], "<u4").tobytes())
