@@ -100,16 +100,18 @@ def nearest_neighbours(table: DataFrame, is_query: str, k: int = 20, factor: flo
     ``is_query`` is a condition on ``id`` that picks the queries; all usable
     rows but the query's own are candidates.  Vectors that are null, zero or
     hold null or non-finite components take no part, nor do vectors of
-    another length than the longest.  Rows that repeat an id with the same
+    another length than the most frequent one.  Rows that repeat an id with the same
     vector count once.  Of equal vectors, only the ``k + 1`` with the
     smallest ids can be among the nearest, so no more are indexed.
     """
     vectors = stored(usable_vectors(table, id_col, vector_col).distinct(), "vectors")
-    width, square = vectors.agg(F.max(F.size("vector")), F.max(F.aggregate(
-        "vector", F.lit(0.0), lambda total, x: total + x * x))).first()
+    lengths = vectors.groupBy(F.size("vector").alias("width")).agg(F.count("*").alias("n"), F.max(F.aggregate(
+        "vector", F.lit(0.0), lambda total, x: total + x * x)).alias("square"))
+    usual = lengths.orderBy(F.desc("n"), F.desc("width")).first()
     schema = "query_id long, rank int, vec_id long, score double"
-    if width is None:
+    if usual is None:
         return table.sparkSession.createDataFrame([], schema)
+    width, square = usual["width"], usual["square"]
     vectors = vectors.where(F.size("vector") == width)
     copies = Window.partitionBy("vector").orderBy("id")
     indexed = vectors.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1)

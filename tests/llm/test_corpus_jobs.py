@@ -139,6 +139,7 @@ def test_exact_neighbours_with_copies_and_odd_vectors(spark, monkeypatch):
     vectors[50:90] = vectors[50]
     rows = [(i, v.tolist(), 1) for i, v in enumerate(vectors)]
     odd = [(200, None, 1), (201, [0.0] * 6, 1), (202, [1.0, None] * 3, 1), (203, [float("nan")] * 6, 1), (204, [1.0], 1),
+           (205, [1.0] * 7, 1),
            (None, [1.0] * 6, 1), rows[3]]
     table = spark.createDataFrame(rows + odd, "vec_id long, embedding array<float>, score int")
     found = neighbours.nearest_neighbours(table, "id % 10 = 0", k=5, factor=1.0).collect()
