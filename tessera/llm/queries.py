@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from tessera.llm import (contamination, language, mixing, near_dup, neighbours, pii, placement, quality,
-                         token_blocks, toxicity)
+from tessera.llm import (contamination, credentials, fill_middle, language, manifest, mixing, near_dup, neighbours, pii,
+                         placement, quality, token_blocks, toxicity)
 from tessera.sources.tables import read_table
 
 SHARDS = [f"shard-{i:03d}" for i in range(64)]
@@ -31,14 +32,16 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored(quality.score_quality(docs, quality.fit_quality(docs, labels)), held_out(3, 1))
 
 
+def listed(spans: Column) -> Column:
+    """Spans as text: ``kind:start:end``, joined by commas."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
 def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data in every document: counts per pattern and all spans in one text."""
     found = pii.find_personal_data(read_table(spark, tables_dir, "documents"), pii.fit_shape_field())
     by_pattern = F.filter("spans", lambda s: s["pattern"])
 
-    def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-
     def count(kind: str) -> Column:
         return F.size(F.filter(by_pattern, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
@@ -95,3 +98,32 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mixed_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The corpus with its sources mixed to flatter shares, in random order."""
     return mixing.mix_sources(read_table(spark, tables_dir, "documents"))
+
+
+def credential_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Credentials in every document: counts per pattern and all spans in one text."""
+    found = credentials.find_credentials(read_table(spark, tables_dir, "documents"), credentials.infer_formats())
+    by_pattern = F.filter("spans", lambda s: s["pattern"])
+    counts = [F.size(F.filter(by_pattern, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+              for kind in credentials.PATTERNS]
+    return found.select("doc_id", *counts, F.sha2(listed(by_pattern).cast("binary"), 256).alias("base_sha256"),
+                        listed(F.col("spans")).alias("spans"))
+
+
+def fill_middle_checksums(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cut every document for filling in its middle; checksums of the example and of the text restored from it."""
+    examples = fill_middle.fill_in_middle(read_table(spark, tables_dir, "documents"))
+    return fill_middle.restore_texts(examples).select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2(F.col("output").cast("binary"), 256).alias("output_sha256"),
+        F.sha2(F.col("restored").cast("binary"), 256).alias("restored_sha256"))
+
+
+def tampered_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Check every document against the corpus manifest, a third of them with their text put in lower case."""
+    docs = read_table(spark, tables_dir, "documents")
+    lower = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    changed = manifest.leaf_digest([lower if c == "text" else c for c in manifest.COLUMNS])
+    leaves = docs.select("doc_id", "lang", manifest.leaf_digest().alias("leaf"), F.when(held_out(3, 0), changed).alias("changed"))
+    leaves = leaves.withColumn("claimed", F.coalesce("changed", "leaf"))
+    return (manifest.check_leaves(manifest.build_manifest(leaves, claimed_col="claimed"))
+            .withColumn("proof_sha256", F.sha2("proof", 256)).drop("proof"))
