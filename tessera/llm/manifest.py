@@ -26,20 +26,36 @@ WIDTH = 8
 LEAVES_PER_COPY = 4096
 COLUMNS = ("doc_id", "source", "lang", "n_chars", "text")
 
-CLIMB_SQL = """
-WITH RECURSIVE climb (tree, run, leaves, folded, proof, parent, copy, slot) AS (
-  SELECT tree, run, leaves, folded, proof, parent, copy, slot FROM {runs}
+#: Bytes of a digest.  A run of nodes is kept as their digests in a row.
+BYTES = 32
+
+CLIMB_SQL = f"""
+WITH RECURSIVE climb (tree, run, folded, proof, parent, copy, slot) AS (
+  SELECT tree, run, folded, proof, parent, copy, slot FROM {{runs}}
   UNION ALL
-  SELECT c.tree, c.run, c.leaves,
-         transform(c.folded, f -> sha2(array_join(transform(n.children, (d, i) -> if(i = c.slot, f, d)), ''), 256)),
-         concat(c.proof, array_join(filter(n.children, (d, i) -> i <> c.slot), '')),
-         n.parent, pmod(c.run, n.parent_copies), n.slot
-  FROM climb c JOIN {nodes} n ON c.parent = n.node AND c.copy = n.copy
+  SELECT tree, run, transform(folded, f -> unhex(sha2(lower(hex(before || f || after)), 256))), proof || before || after,
+         parent, pmod(run, parent_copies), slot
+  FROM (SELECT c.tree, c.run, c.folded, c.proof, n.parent, n.parent_copies, n.slot,
+               substring(n.children, 1, {BYTES} * c.slot) AS before, substring(n.children, {BYTES} * c.slot + {BYTES + 1}) AS after
+        FROM climb c JOIN {{nodes}} n ON c.parent = n.node AND c.copy = n.copy)
 )
-SELECT tree, leaves, folded, proof FROM climb WHERE parent IS NULL
+SELECT tree, run, folded, proof FROM climb WHERE parent IS NULL
 """
 
 
+def joined(digests: Column) -> Column:
+    return F.aggregate(digests, F.lit(b""), lambda run, digest: F.concat(run, digest))
+
+
+def as_hex(digests: Column) -> Column:
+    return F.lower(F.hex(digests))
+
+
+def digest_of(run: Column) -> Column:
+    """The digest of a run of digests, which count as hexadecimal text."""
+    return F.unhex(F.sha2(as_hex(run), 256))
+
+
 def leaf_digest(columns: Sequence[str | Column] = COLUMNS) -> Column:
     """The SHA-256 of a row: ``-`` for each null, else the byte count, a colon and the value."""
     texts = [(F.col(c) if isinstance(c, str) else c).cast("string") for c in columns]
@@ -72,9 +88,9 @@ def name(tree: Column, level: Column | int, at: Column) -> Column:
 def parents(nodes: DataFrame) -> DataFrame:
     """The next level over (tree, at, n, digest, leaves), of trees that have more than one node."""
     return (nodes.where("n > 1").groupBy("tree", F.floor(F.col("at") / WIDTH).alias("at"), F.ceil(F.col("n") / WIDTH).alias("n"))
-            .agg(F.array_sort(F.collect_list(F.struct("at", "digest")))["digest"].alias("children"),
+            .agg(joined(F.array_sort(F.collect_list(F.struct("at", "digest")))["digest"]).alias("children"),
                  F.sum("leaves").alias("leaves"))
-            .withColumn("digest", F.sha2(F.array_join("children", ""), 256)))
+            .withColumn("digest", digest_of(F.col("children"))))
 
 
 @dataclass
@@ -113,8 +129,8 @@ def build_manifest(leaves: DataFrame, id_col: str = "doc_id", group_col: str = "
     last node.  ``claimed_col`` may name digests to check against the manifest
     instead of the leaves' own.  An empty table has no root.
     """
-    rows = stored(leaves.select(F.col(id_col).alias("id"), F.col(group_col).alias("group"), F.col(leaf_col).alias("leaf"),
-                                F.col(claimed_col or leaf_col).alias("claimed")), "leaves")
+    rows = stored(leaves.select(F.col(id_col).alias("id"), F.col(group_col).alias("group"), F.unhex(leaf_col).alias("leaf"),
+                                F.unhex(claimed_col or leaf_col).alias("claimed")), "leaves")
     groups = numbered(rows.select("group").distinct().withColumn("all", F.lit(0)), "all", ["group"])
     groups = stored(groups.select(F.col("group").alias("__group"), (F.col("at") + 1).alias("tree"), F.col("n").alias("trees")), "groups")
     rows = rows.join(broadcast_if_small(groups), F.col("group").eqNullSafe(F.col("__group"))).drop("group", "__group")
@@ -125,14 +141,14 @@ def build_manifest(leaves: DataFrame, id_col: str = "doc_id", group_col: str = "
                   .agg(F.array_sort(F.collect_list(item)).alias("leaves")), "leaf-runs")
     first = runs.select("tree", F.col("run").alias("at"), F.ceil(F.col("n") / WIDTH).alias("n"), F.size("leaves").cast("long").alias("leaves"),
                         F.when(F.col("n") == 1, F.col("leaves")[0]["leaf"])
-                        .otherwise(F.sha2(F.array_join("leaves.leaf", ""), 256)).alias("digest"))
+                        .otherwise(digest_of(joined(F.col("leaves.leaf")))).alias("digest"))
     sizes = runs.agg(F.max("n"), F.max("trees")).first()
     lower = levels_over(first, -(-(sizes[0] or 0) // WIDTH))
     tops = all_of([df.select("tree", "n", "digest", "leaves") for df in [first, *lower]]).where("n = 1")
     tops = stored(tops.join(broadcast_if_small(groups), "tree"), "subroots")
     top = tops.select(F.lit(0).cast("long").alias("tree"), (F.col("tree") - 1).alias("at"), F.col("trees").alias("n"), "digest", "leaves")
     upper = levels_over(top, sizes[1] or 0)
-    root = (upper[-1] if upper else top).select("digest").first()
+    root = (upper[-1] if upper else top).select(as_hex(F.col("digest"))).first()
 
     # Level 1 of the groups' trees is left out: runs of leaves start there.
     over_runs = [df.withColumn("level", F.col("level") + 1) for df in lower]
@@ -143,7 +159,7 @@ def build_manifest(leaves: DataFrame, id_col: str = "doc_id", group_col: str = "
     link = link.when((F.col("tree") > 0) & F.lit((sizes[1] or 0) > 1), into_upper)
     runs = runs.withColumnsRenamed({"n": "all_leaves"}).withColumns(
         {"n": F.ceil(F.col("all_leaves") / WIDTH), "at": F.col("run"), "level": F.lit(1)}).withColumn("link", link)
-    columns = "node string, parent string, slot int, children array<string>, below long"
+    columns = "node string, parent string, slot int, children binary, below long"
     nodes = leaves.sparkSession.createDataFrame([], columns)
     if over_runs or upper:
         nodes = all_of([df.select("tree", "at", "n", "level", "children", "leaves") for df in [*over_runs, *upper]])
@@ -154,7 +170,7 @@ def build_manifest(leaves: DataFrame, id_col: str = "doc_id", group_col: str = "
              .withColumn("copy", F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(F.col("below") / LEAVES_PER_COPY) - 1))))
     runs = runs.select("tree", "run", "leaves", "all_leaves", "link.*").join(copies, "parent", "left")
     return Manifest(root[0] if root else None,
-                    tops.select("tree", F.col("__group").alias("group"), F.col("digest").alias("subroot")),
+                    tops.select("tree", F.col("__group").alias("group"), as_hex(F.col("digest")).alias("subroot")),
                     stored(nodes, "nodes"), stored(runs, "linked-runs"))
 
 
@@ -177,16 +193,16 @@ def check_leaves(manifest: Manifest, id_col: str = "doc_id") -> DataFrame:
     whether it is the manifest's.
     """
     runs = manifest.runs
-    single = F.col("all_leaves") == 1
-    replaced = F.transform("leaves", lambda one: F.sha2(F.array_join(F.transform("leaves", lambda other: F.when(
-        other["at"] == one["at"], one["claimed"]).otherwise(other["leaf"])), ""), 256))
-    start = runs.select("tree", "run", "leaves", F.when(single, F.col("leaves.claimed")).otherwise(replaced).alias("folded"),
-                        F.lit("").alias("proof"), "parent", F.pmod("run", "parent_copies").alias("copy"), "slot")
+    claims = F.transform("leaves", lambda one: F.when(F.col("all_leaves") == 1, one["claimed"]).otherwise(
+        digest_of(joined(F.transform("leaves", lambda other: F.when(other["at"] == one["at"], one["claimed"])
+                                     .otherwise(other["leaf"]))))))
+    start = runs.select("tree", "run", claims.alias("folded"), F.lit(b"").alias("proof"), "parent",
+                        F.pmod("run", "parent_copies").alias("copy"), "slot")
     leaf = F.col("item.leaves")
-    own = F.array_join(F.transform(F.filter("leaves", lambda x: x["at"] != leaf["at"]), lambda x: x["leaf"]), "")
-    return (climb(runs.sparkSession, start, manifest.nodes)
+    own = joined(F.transform(F.filter("leaves", lambda x: x["at"] != leaf["at"]), lambda x: x["leaf"]))
+    return (climb(runs.sparkSession, start, manifest.nodes).join(runs.select("tree", "run", "leaves"), ["tree", "run"])
             .withColumn("item", F.explode(F.arrays_zip("leaves", "folded")))
             .join(broadcast_if_small(manifest.subroots), "tree")
-            .select(leaf["id"].alias(id_col), leaf["leaf"].alias("leaf"), "subroot", F.lit(manifest.root).alias("root"),
-                    F.concat(own, "proof").alias("proof"), F.col("item.folded").alias("folded_root"),
-                    (F.col("item.folded") == F.lit(manifest.root)).alias("verified")))
+            .select(leaf["id"].alias(id_col), as_hex(leaf["leaf"]).alias("leaf"), "subroot", F.lit(manifest.root).alias("root"),
+                    as_hex(F.concat(own, "proof")).alias("proof"), as_hex(F.col("item.folded")).alias("folded_root"))
+            .withColumn("verified", F.col("folded_root") == F.col("root")))
