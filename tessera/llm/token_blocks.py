@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,8 +31,9 @@ END_ID = 2
 BLOCK_IDS = 2_000_000
 #: Widths in bytes of the four ids behind each control byte.
 WIDTHS = ((np.arange(256)[:, None] >> np.array([0, 2, 4, 6])) & 3) + 1
-#: A blank before other white space, where a text can't be split.
-BLANK_IN_SPACE = re.compile(r" \s")
+#: Marks that a vocabulary parts from the letters before them; an apostrophe may begin a short form instead.
+MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
+LINE_ENDS = re.compile("(\n+)")
 
 
 def encode_ids(ids: np.ndarray) -> tuple[bytes, bytes, bytes]:
@@ -62,55 +64,106 @@ def decode_ids(ranked: bytes, control: bytes, data: bytes, n: int) -> np.ndarray
     return np.frombuffer(ranked, "<u4")[ranks]
 
 
-def word_encoder(state: dict, cache_words: int = 300_000):
-    """A function from a list of texts to the bytes of their 32-bit ids.
+class Spelling(dict):
+    """How a byte-level vocabulary writes a character, by code point; filled as characters occur."""
 
-    The vocabulary splits a text before the blank that precedes a word.  So
-    each word with its blank is encoded once per Python process and then
-    looked up; the new words of a list are encoded in one go and told apart by
-    the ids that begin with a blank.  Texts with a blank before other white
-    space are encoded as a whole.  ``state`` holds the tokenizer's file
-    content and keeps about the first ``cache_words`` words, which include all
-    frequent ones.
+    def __missing__(self, code: int) -> str:
+        from tokenizers.pre_tokenizers import ByteLevel
+
+        self[code] = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str(chr(code))[0][0]
+        return self[code]
+
+
+class WordEncoder:
+    """Encodes texts with a byte-level vocabulary, each word once as long as it is remembered.
+
+    Such a vocabulary splits a text before the blank that precedes a word,
+    between letters and marks, and at line ends, so the parts are encoded on
+    their own.  Words of letters go straight to the vocabulary's merge rules;
+    whatever is harder to split is encoded as a whole.  Special tokens in a
+    text get their own ids, as is the library's default.
+
+    Words are remembered in two generations: once the recent one holds
+    ``cache_words``, it replaces the older one, so words stay that occur again.
     """
-    from tokenizers import Tokenizer
-
-    if "tokenizer" not in state:
-        tokenizer = state["tokenizer"] = Tokenizer.from_str(state["content"])
-        tokenizer.encode_special_tokens = True
-        state["after_blank"] = np.zeros(tokenizer.get_vocab_size(), bool)
-        # Byte-level vocabularies write a blank as Ġ.
-        state["after_blank"][[i for token, i in tokenizer.get_vocab().items() if token.startswith("Ġ")]] = True
-        state["words"] = {}
-    tokenizer, after_blank, known = state["tokenizer"], state["after_blank"], state["words"]
-
-    def ids_of(text: str) -> np.ndarray:
-        return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
-
-    known[""] = ids_of(" ").tobytes()
-
-    def encode_words(words: list[str]) -> dict[str, bytes]:
-        ids = ids_of("".join([" " + w for w in words]))
-        starts = np.flatnonzero(after_blank[ids])
-        if len(starts) != len(words):
-            return {w: ids_of(" " + w).tobytes() for w in words}
-        content, cuts = ids.tobytes(), [*(4 * starts).tolist(), 4 * len(ids)]
-        return {w: content[i:j] for w, i, j in zip(words, cuts, cuts[1:])}
-
-    def encode(texts: list[str | None]) -> list[bytes]:
-        split = [None if not t or BLANK_IN_SPACE.search(t) else t.split(" ") for t in texts]
-        fresh = encode_words(list(set().union(*(words[1:] for words in split if words)).difference(known)))
-        if len(known) < cache_words:
-            known.update(fresh)
-            ids_after_blank = known.__getitem__
-        else:
-            def ids_after_blank(word: str) -> bytes:
-                return known.get(word) or fresh[word]
-        return [ids_of(t or "").tobytes() if words is None else
-                ids_of(words[0]).tobytes() + b"".join(map(ids_after_blank, words[1:]))
-                for t, words in zip(texts, split)]
 
-    return encode
+    def __init__(self, content: str, cache_words: int = 600_000):
+        from tokenizers import Tokenizer
+
+        self.tokenizer, self.cache_words = Tokenizer.from_str(content), cache_words
+        self.merge, self.spelling = self.tokenizer.model.tokenize, Spelling()
+        self.recent: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+        self.marks: dict[str, bytes] = {"": b""}
+
+    def whole(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4").tobytes()
+
+    def between(self, marks: str) -> bytes:
+        """Ids of marks or line ends; there are few different ones."""
+        if marks not in self.marks:
+            if len(self.marks) > self.cache_words:
+                self.marks = {"": b""}
+            self.marks[marks] = self.whole(marks)
+        return self.marks[marks]
+
+    def letters(self, word: str, after_blank: bool = True) -> bytes | None:
+        """Ids of a word of letters and the marks behind it; None for other words."""
+        stem = word.rstrip(MARKS)
+        if not stem.isalpha():
+            return None
+        # No word holds a blank, so a blank at the end tells words without one before them.
+        key = stem if after_blank else stem + " "
+        ids = self.recent.get(key) or self.older.get(key)
+        known = ids is not None
+        if not known:
+            spelled = stem if stem.isascii() else stem.translate(self.spelling)
+            ids = array("I", [t.id for t in self.merge(self.spelling[32] + spelled if after_blank else spelled)]).tobytes()
+        self.recent[key] = ids
+        if len(word) > len(stem):
+            ids += self.marks.get(word[len(stem):]) or self.between(word[len(stem):])
+            if known and after_blank:
+                self.recent[word] = ids
+        return ids
+
+    def word(self, word: str) -> bytes:
+        """Ids of the text between two blanks, with the first of them."""
+        if "\n" not in word:
+            found = [self.letters(word)]
+        else:
+            first, *pieces = LINE_ENDS.split(word)
+            found = [self.letters(first)]
+            for ends, piece in zip(pieces[::2], pieces[1::2]):
+                # The last line end before a word stands apart from those before it.
+                found += [self.between(ends[:-1]), self.between(ends[-1]), self.letters(piece, after_blank=False)]
+        if None in found:
+            found = [self.older.get(word) or self.whole(" " + word)]
+            self.recent[word] = found[0]
+        return b"".join(found)
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """The ids of each text as little-endian 32-bit integers."""
+        split = [(t or "").split(" ") for t in texts]
+        words = [w for parts in split for w in parts[1:]]
+        found = list(map(self.recent.get, words))
+        odd = set()
+        for i in [i for i, ids in enumerate(found) if ids is None]:
+            word = words[i]
+            if not word or word[0].isspace():
+                odd.add(i)
+                found[i] = b""
+            else:
+                found[i] = self.recent.get(word) or self.word(word)
+        if len(self.recent) > self.cache_words:
+            self.older, self.recent = self.recent, {}
+        out, at = [], 0
+        for text, parts in zip(texts, split):
+            end = at + len(parts) - 1
+            # A blank before other white space can't be split off.
+            whole = odd and not odd.isdisjoint(range(at, end))
+            out.append(self.whole(text) if whole else self.whole(parts[0]) + b"".join(found[at:end]))
+            at = end
+        return out
 
 
 def write_token_blocks(docs: DataFrame, path: str, tokenizer_file: str, id_col: str = "doc_id",
@@ -131,7 +184,8 @@ def write_token_blocks(docs: DataFrame, path: str, tokenizer_file: str, id_col:
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder = word_encoder(state.value)
+        # A Python worker keeps its encoder for the tasks that follow.
+        encoder = state.value.get("encoder") or state.value.setdefault("encoder", WordEncoder(state.value["content"]))
         keys, pieces, number = [], [], 0
 
         def block() -> pd.DataFrame:
@@ -142,9 +196,9 @@ def write_token_blocks(docs: DataFrame, path: str, tokenizer_file: str, id_col:
 
         waiting = 0
         for batch in batches:
-            for start in range(0, len(batch), 500):
-                rows = batch.iloc[start:start + 500]
-                for key, ids in zip(rows["id"].astype(object), encoder(list(rows["text"]))):
+            for start in range(0, len(batch), 100):
+                rows = batch.iloc[start:start + 100]
+                for key, ids in zip(rows["id"].astype(object), encoder.encode(list(rows["text"]))):
                     keys.append(None if pd.isna(key) else key)
                     pieces.append(ids + ending)
                     waiting += len(ids) // 4 + 1

@@ -108,7 +108,6 @@ def test_token_blocks_round_trip(spark, make_docs):
     token_blocks.write_token_blocks(make_docs(texts).repartition(3), path, queries.tokenizer_file(), block_ids=500,
                                     part_chars=4000)
     tokenizer, start = Tokenizer.from_file(queries.tokenizer_file()), 0
-    tokenizer.encode_special_tokens = True
     rows = sorted(token_blocks.read_token_blocks(spark, path).collect())
     for text, row in zip(texts, rows, strict=True):
         ids = tokenizer.encode(text or "", add_special_tokens=False).ids + [token_blocks.END_ID]
@@ -160,16 +159,15 @@ def test_pipeline_over_stored_tables(spark):
 
 def test_word_encoder_equals_direct_encoding_of_odd_texts():
     from tokenizers import Tokenizer
-    pieces = ["a", "Bc", " ", "  ", "\n", "\t", "\r", ".", ",", "'s", "12", "é", "́", " ", "　", "中", "Ġ",
-              "<|endoftext|>", "\U0001f600", "\x00", "\x1c", "-"]
+    pieces = ["a", "Bc", " ", "  ", "\n", "\t", "\r", ".", ",", "'s", "12", "é", "́", "\xa0", "　", "中", "Ġ",
+              "<|endoftext|>", "\U0001f600", "\x00", "\x1c", "-", " word", " été", "%%%", "\n\n", "ª"]
     rng = np.random.default_rng(4)
-    texts = [None, *("".join(rng.choice(pieces, rng.integers(12))) for _ in range(3000))]
+    texts = [None, *("".join(rng.choice(pieces, rng.integers(12))) for _ in range(6000))]
     with open(queries.tokenizer_file(), encoding="utf-8") as file:
         content = file.read()
     tokenizer = Tokenizer.from_str(content)
-    tokenizer.encode_special_tokens = True
     wanted = [tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
     for cache_words in (50, 10_000):
-        encode = token_blocks.word_encoder({"content": content}, cache_words)
-        found = [ids for i in range(0, len(texts), 300) for ids in encode(texts[i:i + 300])]
+        encoder = token_blocks.WordEncoder(content, cache_words)
+        found = [ids for i in range(0, len(texts), 300) for ids in encoder.encode(texts[i:i + 300])]
         assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == wanted
