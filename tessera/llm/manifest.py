@@ -22,6 +22,8 @@ from tessera.llm.common import broadcast_if_small, stored
 
 #: Nodes under one parent.
 WIDTH = 8
+#: So many node rows, a few hundred bytes each, may be sent to every executor.
+BROADCAST_NODES = 100_000
 #: A node with more leaves below is stored in several copies, among which climbing leaves are dealt.
 LEAVES_PER_COPY = 4096
 COLUMNS = ("doc_id", "source", "lang", "n_chars", "text")
@@ -200,7 +202,8 @@ def check_leaves(manifest: Manifest, id_col: str = "doc_id") -> DataFrame:
                         F.pmod("run", "parent_copies").alias("copy"), "slot")
     leaf = F.col("item.leaves")
     own = joined(F.transform(F.filter("leaves", lambda x: x["at"] != leaf["at"]), lambda x: x["leaf"]))
-    return (climb(runs.sparkSession, start, manifest.nodes).join(runs.select("tree", "run", "leaves"), ["tree", "run"])
+    nodes = broadcast_if_small(manifest.nodes, BROADCAST_NODES)
+    return (climb(runs.sparkSession, start, nodes).join(runs.select("tree", "run", "leaves"), ["tree", "run"])
             .withColumn("item", F.explode(F.arrays_zip("leaves", "folded")))
             .join(broadcast_if_small(manifest.subroots), "tree")
             .select(leaf["id"].alias(id_col), as_hex(leaf["leaf"]).alias("leaf"), "subroot", F.lit(manifest.root).alias("root"),
