@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -213,9 +214,14 @@ def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float])
         parts[column].append((part, rows))
 
     sizes = {c: sum(rows for _, rows in parts[c]) for c in cols}
+
+    def rank_of(c: str, p: float) -> Fraction:
+        # In floating point, a rank that is whole could come out just below.
+        return (sizes[c] - 1) * Fraction(str(p))
+
     wanted = []
     for c in cols:
-        ranks = {f((sizes[c] - 1) * p) for p in probs for f in (math.floor, math.ceil)} if sizes[c] else ()
+        ranks = {f(rank_of(c, p)) for p in probs for f in (math.floor, math.ceil)} if sizes[c] else ()
         for rank in ranks:
             before = 0
             for part, rows in parts[c]:
@@ -234,11 +240,11 @@ def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float])
         .select("column", "rank", "value").collect())}
 
     def quantile(c: str, p: float) -> float:
-        at = (sizes[c] - 1) * p
-        low, high = math.floor(at), math.ceil(at)
-        if low == high or found[c, low] == found[c, high]:
-            return found[c, low]
-        return (high - at) * found[c, low] + (at - low) * found[c, high]
+        rank = rank_of(c, p)
+        low, high = found[c, math.floor(rank)], found[c, math.ceil(rank)]
+        if low == high:
+            return low
+        return float(Fraction(low) + (Fraction(high) - Fraction(low)) * (rank % 1))
 
     return {c: [quantile(c, p) for p in probs] if sizes[c] else [] for c in cols}
 

@@ -2,9 +2,9 @@
 header ``month,region,amount,category``.
 
 ``sales_rows_from_lines`` parses stored physical lines ``(file, line,
-text)``; ``scan_csv_bom`` reads such files on any Hadoop path.  Fields are
-split on commas outside double quotes by Spark's CSV parser (``from_csv``),
-so a quoted amount like ``"1,250"`` stays one field.
+text)``; ``scan_csv_bom`` reads such files on any Hadoop path with Spark's CSV
+reader.  Fields are split on commas outside double quotes, so a quoted amount
+like ``"1,250"`` stays one field.
 """
 
 from __future__ import annotations
@@ -30,11 +30,14 @@ def strip_line(text: Column, line: Column, all_cr: bool = False) -> Column:
 
 
 def split_fields(text: Column) -> Column:
-    """Struct of the four text fields, split on commas outside double quotes;
-    missing trailing fields are null.  A backslash is ordinary text."""
-    return F.from_csv(text, F.lit(SALES_TEXT_SCHEMA),
-                      {"mode": "PERMISSIVE", "escape": '"', "ignoreLeadingWhiteSpace": "false",
-                       "ignoreTrailingWhiteSpace": "false"})
+    """The fields of a line without their quotes, split on commas outside double
+    quotes, wherever in a field these stand.
+
+    Every second piece between quotes lies inside them.  Its commas are set
+    aside as line ends, which no line holds.
+    """
+    pieces = F.transform(F.split(text, '"'), lambda p, i: F.when(i % 2 == 1, F.translate(p, ",", "\n")).otherwise(p))
+    return F.transform(F.split(F.array_join(pieces, ""), ","), lambda field: F.translate(field, "\n", ","))
 
 
 def sales_rows_from_lines(lines: DataFrame, all_cr: bool = False) -> DataFrame:
@@ -50,8 +53,7 @@ def sales_rows_from_lines(lines: DataFrame, all_cr: bool = False) -> DataFrame:
     numbered = positions(data, ["file"], [F.col("line")], line_chunk(F.col("line")), "row")
     parsed = numbered.select("file", "row", "line", split_fields(F.col("__t")).alias("f"))
     return parsed.select("file", "row", "line",
-                         *[empty_to_null(F.replace(F.col(f"f.{c}"), F.lit('"'), F.lit(""))).alias(c)
-                           for c in SALES_FIELDS])
+                         *[empty_to_null(F.get("f", F.lit(i))).alias(c) for i, c in enumerate(SALES_FIELDS)])
 
 
 def scan_csv_bom(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:

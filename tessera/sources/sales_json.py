@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 # An identifier (Unicode letters allowed) followed by optional spaces and '='.
 ASSIGNMENT_PREFIX = r"^[\s\p{Z}]*[\p{L}_][\p{L}\p{N}_]*[ \t]*="
 ARRAY_START = r"^[\s\p{Z}]*\["
-RECORDS_SCHEMA = ("records array<struct<region: string, category: string, amount: variant, "
-                  "month: string>>")
+RECORDS_SCHEMA = ("arrays array<array<struct<region: string, category: string, amount: variant, "
+                  "month: string>>>, complete boolean")
 NUMERIC_VARIANT_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
 
@@ -39,12 +39,15 @@ def parsed_files(files: DataFrame) -> DataFrame:
     """``(file, records)``: the array of records, or null when the file is no
     JSON array of objects.
 
-    The text is wrapped in an object, so anything after the array makes it
-    invalid.  Only ``amount`` keeps its JSON type, as a VARIANT; a whole file
-    as one VARIANT would be limited in size.
+    The text is wrapped as the only element of an array, followed by a mark.
+    So text before or after the array makes it invalid, adds an element or
+    hides the mark.  Only ``amount`` keeps its JSON type, as a VARIANT; a
+    whole file as one VARIANT would be limited in size.
     """
-    wrapped = F.concat(F.lit('{"records":'), json_body(F.col("content")), F.lit("}"))
-    return files.select("file", F.from_json(wrapped, RECORDS_SCHEMA)["records"].alias("records"))
+    wrapped = F.concat(F.lit('{"arrays":['), json_body(F.col("content")), F.lit('],"complete":true}'))
+    parsed = F.from_json(wrapped, RECORDS_SCHEMA)
+    return files.select("file", parsed.alias("parsed")).select("file", F.when(
+        F.col("parsed.complete") & (F.size("parsed.arrays") == 1), F.get("parsed.arrays", F.lit(0))).alias("records"))
 
 
 def json_number(v: Column) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from table_checks import sf_dir
 from tessera import session
-from tessera.operators import association
+from tessera.operators import association, summarize
 from tessera.operators.models import PenalizedLogisticRegression
 from tessera.plans import census_stats, ingest, sales
 from tessera.sources.census_csv import census_rows_from_lines
@@ -38,12 +38,15 @@ def test_json_files_that_are_not_one_array(spark):
     record = {"region": "East", "category": None, "amount": 5, "month": "2024-01", "note": "x" * 100}
     good = json.dumps([record, record | {"amount": "1,234"}])
     contents = {"good": good, "named": f" sales = {good}\n", "junk": good + " junk", "two": good + good,
-                "cut": good[:-20], "object": json.dumps(record), "empty": "[]"}
+                "cut": good[:-20], "object": json.dumps(record), "empty": "[]",
+                "more": good + ', "k": 1', "other": f'{good}, "records": {good}', "pair": f"{good}, {good}",
+                "closed": good + "]} junk"}
     files = spark.createDataFrame(list(contents.items()), "file string, content string")
     rows = records_from_files(files).orderBy("file", "position").collect()
     assert [(r.file, r.position, r.amount) for r in rows] == [
         ("good", 1, 5.0), ("good", 2, None), ("named", 1, 5.0), ("named", 2, None)]
-    assert {r.file for r in unparsable_files(files).collect()} == {"junk", "two", "cut", "object"}
+    assert {r.file for r in unparsable_files(files).collect()} == {
+        "junk", "two", "cut", "object", "more", "other", "pair", "closed"}
 
 
 def test_json_file_beyond_the_size_of_one_variant(spark):
@@ -56,6 +59,10 @@ def test_json_file_beyond_the_size_of_one_variant(spark):
 def test_quotes_and_carriage_returns_in_csv(spark):
     lines = spark.createDataFrame([("f", 1, "month,region,amount,category\r"), ("f", 2, '2024-01,"a\\",5,c\r'),
                                    ("f", 3, '2024-01,"x, ""y""",5,c\r\r')], "file string, line long, text string")
+    inside = spark.createDataFrame([("f", 2, 'ab"c,d"e, "1,250",5'), ("f", 3, "2024-01,,"), ("f", 4, 'x,"a')],
+                                   "file string, line long, text string")
+    fields = [(r.month, r.region, r.amount, r.category) for r in sales_rows_from_lines(inside).orderBy("row").collect()]
+    assert fields == [("abc,de", " 1,250", "5", None), ("2024-01", None, None, None), ("x", "a", None, None)]
     rows = sales_rows_from_lines(lines).orderBy("row").collect()
     assert [(r.region, r.amount, r.category) for r in rows] == [("a\\", "5", "c"), ("x, y", "5", "c\r")]
     census = spark.createDataFrame([("f", 1, "39\r, x" + ", 1" * 13), ("f", 2, "\r\r")],
@@ -64,6 +71,11 @@ def test_quotes_and_carriage_returns_in_csv(spark):
     assert rows[0].age is None and rows[1].line == 2
 
 
+def test_a_value_on_a_decile_edge_stays_below_it(spark):
+    bins = {r.x: r.bin for r in summarize.quantile_bin(spark.range(1, 92).selectExpr("id x"), "x").collect()}
+    assert bins == {x: max(0, -(-(x - 1) // 9) - 1) for x in range(1, 92)}
+
+
 def test_statistics_without_a_second_class_or_any_value(spark):
     one_class = spark.range(40).selectExpr("id fnlwgt", "1 income_target")
     bins = census_stats.fnlwgt_analysis(one_class).collect()
