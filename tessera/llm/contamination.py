@@ -85,12 +85,14 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     found = stored(windows.join(F.broadcast(wanted) if n_wanted <= BROADCAST_ROWS else wanted, "window", "left_semi"),
                    "found-windows")
 
-    sizes = item_windows.groupBy("item").agg(F.countDistinct("window").alias("windows"))
-    matches = found.join(item_windows, "window")
-    candidates = stored(matches.groupBy("id", "item").agg(F.countDistinct("window").alias("common")).join(sizes, "item")
+    # A window that a text repeats, as long rows of numbers do, counts once on either side.
+    distinct_windows = item_windows.select("item", "window").distinct()
+    sizes = distinct_windows.groupBy("item").agg(F.count("*").alias("windows"))
+    candidates = stored(found.select("id", "window").distinct().join(distinct_windows, "window")
+                        .groupBy("id", "item").agg(F.count("*").alias("common")).join(sizes, "item")
                         .where(F.col("common") / F.col("windows") >= least_share).select("id", "item", "windows"),
                         "candidates")
-    matches = stored(matches.join(candidates, ["id", "item"]).withColumn("shift", F.col("at") - F.col("item_at")),
+    matches = stored(found.join(candidates, "id").join(item_windows, ["item", "window"]).withColumn("shift", F.col("at") - F.col("item_at")),
                      "candidate-matches")
     aligned = F.explode(alignments(F.col("shift"), F.col("windows"))).alias("aligned")
     shares = (matches.select("id", "item", "window", "windows", aligned).groupBy("id", "item", "aligned")

@@ -66,18 +66,19 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, temper
                 partitions: int | None = None) -> DataFrame:
     """All columns of ``docs``, each row repeated by its Poisson count, in global random order.
 
-    Rows with equal ids get equal counts; a null id counts as one id.  A
-    number of repetitions of zero leaves the row out, as sampling does.
+    Rows with equal ids get equal counts; of rows with a null id, those with
+    equal texts do.  A number of repetitions of zero leaves the row out, as sampling does.
     ``weights`` and ``temperature`` are those of :func:`source_rates`.
     """
     steps = (source_rates(docs, weights, temperature, source_col, text_col)
              .select(F.col("source").alias("__source"), poisson_steps(F.col("rate")).alias("__steps")))
-    position = (F.xxhash64(F.lit(seed), F.col(id_col)).cast("double") / F.lit(2.0 ** 64)) + 0.5
+    identity = [F.col(id_col), F.when(F.col(id_col).isNull(), F.col(text_col))]
+    position = (F.xxhash64(F.lit(seed), *identity).cast("double") / F.lit(2.0 ** 64)) + 0.5
     times = F.size(F.filter("__steps", lambda below: below <= F.col("__position")))
     copies = (docs.withColumn("__position", position)
               .join(steps, docs[source_col].eqNullSafe(F.col("__source")))
               .withColumn("__times", times).where("__times > 0")
               .withColumn("__copy", F.explode(F.sequence(F.lit(1), "__times")))
-              .withColumn("__order", F.xxhash64(F.lit(seed + 1), F.col(id_col), F.col("__copy"))))
+              .withColumn("__order", F.xxhash64(F.lit(seed + 1), *identity, F.col("__copy"))))
     dealt = (copies.repartition(partitions, "__order") if partitions else copies.repartition("__order"))
     return dealt.sortWithinPartitions("__order").select(*[F.col(f"`{c}`") for c in docs.columns])

@@ -212,7 +212,9 @@ def write_token_blocks(docs: DataFrame, path: str, tokenizer_file: str, id_col:
                        (F.col(id_col) if order is None else order).alias("order"))
     characters = rows.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
     parts = int(characters // part_chars) + 1
-    (rows.repartitionByRange(parts, "order").sortWithinPartitions("order", "id", "text").select("id", "text")
+    # Rows without an order are dealt by their text, so that many of them don't meet in one task.
+    order = ["order", F.when(F.col("order").isNull(), F.xxhash64("text"))]
+    (rows.repartitionByRange(parts, *order).sortWithinPartitions(*order, "id", "text").select("id", "text")
      .mapInPandas(encode, f"block int, docs array<struct<id:{id_type},n:long>>, n_ids long,"
                           " ranked binary, control binary, data binary")
      .withColumn("part", F.spark_partition_id()).write.parquet(path))

@@ -46,6 +46,20 @@ def test_mixing_reaches_target_weights(make_docs):
     assert abs(np.corrcoef(ids, range(len(ids)))[0, 1]) < 0.1
 
 
+def test_mixing_draws_for_each_text_without_an_id(spark, make_docs):
+    docs = make_docs([prose(i, 20) for i in range(400)], ids=[None] * 400, sources=["web"] * 200 + ["book"] * 200)
+    counts = Counter(r["text"] for r in mixing.mix_sources(docs).collect())
+    assert 300 < sum(counts.values()) < 500 and 200 < len(counts) < 320
+
+
+def test_repeated_windows_of_numbers(spark, make_docs):
+    numbers = " ".join(map(str, range(1000, 1060)))
+    item = "How many of these numbers are prime and how many are even: " + numbers
+    docs = make_docs([" ".join(map(str, range(4000))), f"{prose(1, 40)} {item}"])
+    items = spark.createDataFrame([(1, item)], "item_id int, text string")
+    assert [r["doc_id"] for r in contamination.find_contamination(docs, items).collect()] == [1]
+
+
 def test_poisson_steps(spark):
     from math import exp, factorial
     got = spark.range(1).select(mixing.poisson_steps(mixing.F.lit(2.5))).first()[0]
