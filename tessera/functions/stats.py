@@ -34,6 +34,12 @@ def student_t_two_sided_p(t: Column, df: Column) -> Column:
     )
 
 
+def chi_square_one_p(statistic: Column) -> Column:
+    """Probability that a chi-square variable with one degree of freedom is at least ``statistic``."""
+    return F.call_function("try_reflect", F.lit("org.apache.commons.math3.special.Erf"), F.lit("erfc"),
+                           F.sqrt(statistic / 2)).cast("double")
+
+
 def welch(n_a: Column, mean_a: Column, var_a: Column,
           n_b: Column, mean_b: Column, var_b: Column) -> dict[str, Column]:
     """Welch's unequal-variance t-test of group a minus group b.

@@ -6,12 +6,20 @@ identifies a prediction.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.functions.stats import chi_square_one_p
 from tessera.operators import metrics
+from tessera.operators.summarize import melt
+from tessera.plans.census import clean_census_text, persons
+from tessera.plans.census_sql import CLEAN_PERSONS_SQL, TEXT_COLUMNS
+from tessera.sources.sinks import write_buckets
 from tessera.sources.tables import read_table
 
+#: A bucket of small rows stays well within a task's memory.
+ROWS_PER_BUCKET = 2_000_000
+
 
 def distinct_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Predictions with repeated rows removed (map-side combined)."""
@@ -69,9 +77,79 @@ def prediction_threshold_choice(spark: SparkSession, base_dir: str) -> DataFrame
     return threshold_choice(distinct_predictions(spark, base_dir))
 
 
+def group_audit(predictions: DataFrame, people: DataFrame) -> DataFrame:
+    """Error rates of every run per level of every category in ``people``.
+
+    Both tables are stored in matching buckets by person, so the join reads
+    them side by side without a shuffle, and so does any further audit.
+    """
+    joined = predictions.join(people, "row_id")
+    label, predicted = F.col("label"), F.col("predicted")
+
+    def share(part: Column, of: Column) -> Column:
+        return F.coalesce(F.try_divide(F.sum(part), F.sum(of)), F.lit(0.0))
+
+    one = F.lit(1)
+    return (melt(joined, TEXT_COLUMNS, keep=["run_id", "label", "predicted"]).filter("value is not null")
+            .groupBy("run_id", "column", "value").agg(
+                F.count("*").alias("rows"), share(label, one).alias("actual_rate"), share(predicted, one).alias("predicted_rate"),
+                share((label == predicted).cast("int"), one).alias("accuracy"), share(label * predicted, label).alias("recall"),
+                share((1 - label) * predicted, 1 - label).alias("false_positive_rate")))
+
+
+def prediction_group_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How well each stored run treats the people of every census category."""
+    raw = read_table(spark, base_dir, "predictions")
+    people = clean_census_text(persons(spark, base_dir)).select("row_id", *TEXT_COLUMNS)
+    buckets = -(-raw.count() // ROWS_PER_BUCKET)
+    # Copies of a prediction share a person, so they meet in its bucket.
+    predictions = raw.select("run_id", "row_id", "label", "predicted").repartition(buckets, "row_id").dropDuplicates(["row_id", "run_id"])
+    return group_audit(write_buckets(predictions, "row_id", buckets, "audited_predictions"),
+                       write_buckets(people.repartition(buckets, "row_id"), "row_id", buckets, "audited_people"))
+
+
+def run_comparison(predictions: DataFrame) -> DataFrame:
+    """McNemar's test with continuity correction for every two runs, over the rows that both scored.
+
+    Rows are counted by which runs got them right; pairs of runs are formed
+    from these few patterns, not from the rows.
+    """
+    run = F.struct("run_id", (F.col("label") == F.col("predicted")).alias("right"))
+    patterns = (predictions.groupBy("row_id").agg(F.array_sort(F.collect_set(run)).alias("runs"))
+                .groupBy("runs").agg(F.count("*").alias("rows")))
+    first = patterns.select("rows", "runs", F.explode("runs").alias("a"))
+    pairs = first.select("rows", "a", F.explode("runs").alias("b")).filter("a.run_id < b.run_id")
+    wins = [F.sum(F.when(F.col(f"{x}.right") & ~F.col(f"{y}.right"), F.col("rows")).otherwise(0)).alias(f"only_{x}") for x, y in ("ab", "ba")]
+    counts = pairs.groupBy(F.col("a.run_id").alias("run_a"), F.col("b.run_id").alias("run_b")).agg(F.sum("rows").alias("rows"), *wins)
+    names = predictions.select("run_id").distinct()
+    every = names.withColumnRenamed("run_id", "run_a").join(names.withColumnRenamed("run_id", "run_b"), F.col("run_a") < F.col("run_b"))
+    apart = F.greatest(F.abs(F.col("only_a") - F.col("only_b")) - 1, F.lit(0))
+    statistic = F.coalesce(F.try_divide(apart * apart, F.col("only_a") + F.col("only_b")), F.lit(0.0))
+    winner = F.when(F.col("only_a") > F.col("only_b"), F.col("run_a")).otherwise(F.col("run_b"))
+    return (every.join(counts, ["run_a", "run_b"], "left").fillna(0, ["rows", "only_a", "only_b"])
+            .withColumn("statistic", statistic).withColumn("p_value", chi_square_one_p(F.col("statistic")))
+            .withColumn("better", F.when(F.col("p_value") < 0.05, winner)))
+
+
+def prediction_run_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether one of two stored runs is really more accurate."""
+    return run_comparison(distinct_predictions(spark, base_dir))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB).
 
+PREDICTION_GROUP_AUDIT_SQL = f"""
+WITH p AS (SELECT DISTINCT * FROM predictions),
+j AS (SELECT p.run_id, p.label, p.predicted, {", ".join(f"c.{c}" for c in TEXT_COLUMNS)}
+      FROM p JOIN ({CLEAN_PERSONS_SQL}) c ON c.row_id = p.row_id),
+m AS (SELECT * FROM j UNPIVOT (value FOR "column" IN ({", ".join(TEXT_COLUMNS)})))
+SELECT run_id, "column", value, count(*) AS rows, avg(label) AS actual_rate, avg(predicted) AS predicted_rate,
+       avg((label = predicted)::INT) AS accuracy, coalesce(avg(predicted) FILTER (label = 1), 0) AS recall,
+       coalesce(avg(predicted) FILTER (label = 0), 0) AS false_positive_rate
+FROM m GROUP BY run_id, "column", value
+"""
+
 _COUNTS_CTE = """
 p AS (SELECT DISTINCT * FROM predictions),
 c AS (SELECT run_id,

@@ -218,6 +218,41 @@ def sales_record_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return record_history(clean_sales(sales_records(spark, base_dir)))
 
 
+def total_revisions(cleaned: DataFrame) -> DataFrame:
+    """The total of each month and region as it was known at the end of every load month.
+
+    Each sale adds its latest delivery of a load month and takes back the one
+    that it replaces.  These changes are summed per month, region and load
+    month; the running sums over load months, of which there are few, follow
+    from that small table.
+    """
+    loaded = F.date_format(F.to_utc_timestamp("loaded_at", F.current_timezone()), "yyyy-MM")
+    checked = with_status(cleaned, sales_rules()).withColumn("load_month", loaded)
+    value = F.struct("month", "region", "amount", (F.col("status") == "valid").alias("valid"))
+    latest = checked.groupBy("record_id", "load_month").agg(F.max_by(value, "loaded_at").alias("now"))
+    before = F.lag("now").over(Window.partitionBy("record_id").orderBy("load_month"))
+    changes = latest.withColumn("before", before).select("load_month", F.inline(F.array(
+        F.struct(F.lit(1).alias("sign"), F.col("now").alias("sale")), F.struct(F.lit(-1).alias("sign"), F.col("before").alias("sale")))))
+    changes = changes.filter("sale.valid").select("load_month", "sale.month", "sale.region", "sign", "sale.amount")
+    # A pair is listed from its first valid delivery on, even one replaced in the same load month.
+    seen = checked.filter("status = 'valid'").select("load_month", "month", "region", F.lit(0).alias("sign"), F.lit(0.0).alias("amount"))
+    sums = changes.unionByName(seen).groupBy("month", "region", "load_month").agg(
+        F.sum(F.col("sign") * F.col("amount")).alias("total"), F.sum("sign").alias("records"))
+    first = sums.groupBy("month", "region").agg(F.min("load_month").alias("first"))
+    months = checked.select("load_month").distinct()
+    pairs = first.join(months, F.col("load_month") >= F.col("first")).drop("first")
+    upto = Window.partitionBy("month", "region").orderBy("load_month")
+    known = pairs.join(sums, ["month", "region", "load_month"], "left").select(
+        "load_month", "month", "region", F.sum("total").over(upto).alias("total"), F.sum("records").over(upto).alias("records"))
+    known = known.withColumn("total", F.when(F.col("records") > 0, F.col("total")).otherwise(0.0))
+    return known.withColumn("final_total", F.last("total").over(upto.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
+
+
+def sales_total_revisions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the totals of each month and region moved as late rows and corrections arrived."""
+    return total_revisions(sales_coerce_types(spark, base_dir))
+
+
 def sales_reject_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Violations per field and error type, with the rows carrying them."""
     v = sales_violations(spark, base_dir)
@@ -336,6 +371,20 @@ SELECT record_id, version, valid_from, lead(valid_from) OVER (PARTITION BY recor
        v.month, v.region, v.amount, v.category, deliveries FROM g
 """
 
+SALES_TOTAL_REVISIONS_SQL = f"""
+WITH {SALES_CLEAN_CTE},
+dated AS (SELECT *, strftime(loaded_at, '%Y-%m') AS load_month FROM checked),
+months AS (SELECT DISTINCT load_month AS l FROM dated),
+known AS (SELECT l, record_id, max_by(struct_pack(month, region, amount, error), loaded_at) AS s
+          FROM months JOIN dated ON load_month <= l GROUP BY l, record_id),
+pairs AS (SELECT DISTINCT l, month, region FROM months JOIN dated ON load_month <= l WHERE error IS NULL),
+t AS (SELECT p.l AS load_month, p.month, p.region, coalesce(sum(s.amount), 0) AS total, count(s) AS records
+      FROM pairs p LEFT JOIN known k ON k.l = p.l AND k.s.error IS NULL AND k.s.month = p.month AND k.s.region = p.region
+      GROUP BY ALL)
+SELECT *, last_value(total) OVER (PARTITION BY month, region ORDER BY load_month
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS final_total FROM t
+"""
+
 SALES_REJECT_SUMMARY_SQL = f"""
 WITH {SALES_CLEAN_CTE}, v AS ({_VIOLATIONS_BODY})
 SELECT field, error_type, count(*) AS violations,

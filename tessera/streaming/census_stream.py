@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.plans.ingest import _CENSUS_LINES_CTE
+from tessera.plans.ingest import CENSUS_LINES_CTE
 from tessera.session import new_output_dir
 from tessera.sources.census_csv import (CENSUS_FIELDS, drop_one_cr, is_header_line,
                                         parse_census_line)
@@ -73,6 +73,6 @@ def stream_census_file_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # Reference SQL (DuckDB): the union of both scans with the header flag.
 STREAM_CENSUS_FILE_INGEST_SQL = f"""
-WITH {_CENSUS_LINES_CTE}
+WITH {CENSUS_LINES_CTE}
 SELECT file, line, has_header, {", ".join(CENSUS_FIELDS)} FROM rows
 """
