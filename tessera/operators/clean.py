@@ -67,12 +67,6 @@ def label_expr(col: str | Column, mapping: Mapping[str, int]) -> Column:
     return expr.cast("int")
 
 
-def encode_label(df: DataFrame, col: str, mapping: Mapping[str, int],
-                 out: str) -> DataFrame:
-    """Add ``out`` holding the class of ``col`` through ``mapping``."""
-    return df.withColumn(out, label_expr(col, mapping))
-
-
 def unmapped_labels(df: DataFrame, col: str, mapping: Mapping[str, int]) -> DataFrame:
     """Distinct values of ``col`` that map to no class (null included), with
     their row counts, ordered by value with null first."""

@@ -1,4 +1,4 @@
-"""Row validation: typed coercion, rule violations and the valid/reject split.
+"""Row validation: rule violations and the status of each row.
 
 A rule is a field name, an error type and a column expression that is true
 when the row breaks it.  All rules of a row are evaluated in one projection;
@@ -13,7 +13,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.text import empty_to_null, parse_decimal, trim_unicode
 from tessera.operators.clean import q
 
 
@@ -28,22 +27,6 @@ class Rule:
         return f"{self.field}:{self.error_type}"
 
 
-def coerce_types(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Cast text columns to the declared types.
-
-    Text columns are trimmed and an empty value becomes null; numeric
-    columns take plain decimal text only, so junk, NaN and infinity become
-    null instead of failing the cast.
-    """
-    out = {}
-    for name, typ in types.items():
-        if typ == "string":
-            out[name] = empty_to_null(trim_unicode(q(name)))
-        else:
-            out[name] = parse_decimal(q(name)).cast(typ)
-    return df.withColumns(out)
-
-
 def error_text(rules: Sequence[Rule]) -> Column:
     """The codes of the broken rules joined by '; ' in rule order; null when
     no rule is broken."""
@@ -71,11 +54,3 @@ def with_status(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     df = df.withColumn("error", error_text(rules))
     return df.withColumn("status", F.when(F.col("error").isNull(), F.lit("valid"))
                          .otherwise(F.lit("rejected")))
-
-
-def split_valid(df: DataFrame, rules: Sequence[Rule]) -> tuple[DataFrame, DataFrame]:
-    """``(valid, rejects)``: the two sides of ``with_status``; together they
-    partition the input."""
-    marked = with_status(df, rules)
-    return (marked.filter(F.col("status") == "valid").drop("error", "status"),
-            marked.filter(F.col("status") == "rejected").drop("status"))

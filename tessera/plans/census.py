@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tessera.functions.text import MISSING_MARKERS, WHITE_SPACE_CLASS, trim_unicode
 from tessera.operators import summarize
 from tessera.operators.clean import (binarize, check_labels, clean_strings, drop_missing,
-                                     fill_missing, label_expr, require_columns,
+                                     fill_missing, label_expr, normalize_columns, require_columns,
                                      strip_suffix, unmapped_labels)
 from tessera.plans.census_sql import (LENIENT_CTE, STRICT_CTE, TEXT_COLUMNS, duck_trim,
                                       sql_list)
@@ -37,6 +37,8 @@ MEASURES = ("age", "fnlwgt", "education_num", "capital_gain", "capital_loss",
 # The five measures of the statistical report.
 REPORT_MEASURES = ("age", "education_num", "hours_per_week", "capital_gain", "capital_loss")
 INCOME_CLASSES = {"<=50K": 0, ">50K": 1}
+# Files write some names with hyphens.
+HEADER_NAMES = {c.replace("_", "-"): c for c in CENSUS_COLUMNS if "_" in c}
 TEXT_AND_LABEL = TEXT_COLUMNS + ("income",)
 LOADED_COLUMNS = ("row_id",) + CENSUS_COLUMNS
 
@@ -56,7 +58,7 @@ def strict_load(raw: DataFrame, check: bool = True) -> DataFrame:
     Raises ``MissingColumnsError`` when a census column is absent and, with
     ``check``, ``UnmappedLabelsError`` listing the sorted unknown labels.
     """
-    require_columns(raw, CENSUS_COLUMNS)
+    raw = require_columns(normalize_columns(raw, HEADER_NAMES), CENSUS_COLUMNS)
     df = strip_suffix(clean_census_text(raw), "income", ".")
     df = df.select(*[F.col(c) for c in LOADED_COLUMNS],
                    label_expr("income", INCOME_CLASSES).alias("income_target"))
@@ -67,7 +69,7 @@ def strict_load(raw: DataFrame, check: bool = True) -> DataFrame:
 
 def lenient_load(raw: DataFrame) -> DataFrame:
     """Leniently loaded census rows with ``income_bin``."""
-    require_columns(raw, CENSUS_COLUMNS)
+    raw = require_columns(normalize_columns(raw, HEADER_NAMES), CENSUS_COLUMNS)
     df = drop_missing(clean_census_text(raw), ["native_country"])
     df = fill_missing(df, ["workclass", "occupation"], "Unknown")
     return binarize(df.select(*LOADED_COLUMNS), "income", ">50K", "income_bin")

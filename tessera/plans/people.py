@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators.clean import strip_suffix
+from tessera.operators.clean import select_cohort, strip_suffix
 from tessera.operators.cumulative import running_sums
 from tessera.operators.split import class_counts
 from tessera.operators.summarize import melt
@@ -76,7 +76,7 @@ def income_gap(people: DataFrame) -> DataFrame:
 
     strata = [stratum("none", ()), *[stratum(c, (c,)) for c in TRAITS], stratum("all", TRAITS)]
     man, woman = (F.col("sex") == s for s in ("Male", "Female"))
-    counts = (people.filter(man | woman).select("sex", "high", F.inline(F.array(*strata))).groupBy("adjusted_for", "stratum")
+    counts = (select_cohort(people, man | woman, ["sex", "high", *TRAITS]).select("sex", "high", F.inline(F.array(*strata))).groupBy("adjusted_for", "stratum")
               .agg(F.count_if(man).alias("m"), F.count_if(woman).alias("w"), F.sum(F.when(man, F.col("high"))).alias("m_high"),
                    F.sum(F.when(woman, F.col("high"))).alias("w_high")))
     compared = (F.col("m") > 0) & (F.col("w") > 0)

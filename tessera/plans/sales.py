@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.text import empty_to_null, nfc, parse_decimal, trim_unicode
+from tessera.operators.summarize import sum_by_keys
 from tessera.operators.validate import Rule, validate_rows, with_status
 from tessera.plans.census_sql import DUCK_TRIM
 from tessera.session import new_output_dir, work_base
@@ -179,9 +180,7 @@ def sales_month_region_totals(spark: SparkSession, base_dir: str) -> DataFrame:
 def sales_region_category_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Total amount per region and category, largest first."""
     cur = current_valid_sales(sales_records(spark, base_dir))
-    return (cur.filter(F.col("category").isNotNull())
-               .groupBy("region", "category").agg(F.sum("amount").alias("total"))
-               .orderBy(F.desc("total"), "region", "category"))
+    return sum_by_keys(cur.filter(F.col("category").isNotNull()), ["region", "category"], "amount")
 
 
 def sales_region_category_monthly(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from table_checks import sf_dir
 from tessera.operators import association as assoc
 from tessera.operators import metrics, summarize
 from tessera.operators.clean import (MissingColumnsError, UnmappedLabelsError, check_labels,
@@ -19,6 +20,7 @@ from tessera.operators.features import (ModeMedianImputer, PopulationStandardSca
                                         feature_pipeline, slot_names)
 from tessera.operators.positions import positions
 from tessera.operators.split import chunk_digits, hash_order
+from tessera.plans import census
 from tessera.plans.census import lenient_load, strict_load
 from tessera.sources.census_csv import census_rows_from_lines
 
@@ -266,3 +268,10 @@ def test_exact_quantiles_over_many_parts(spark):
     assert found["spread"] == pytest.approx(np.quantile(spread, probs).tolist())
     assert found["ties"] == pytest.approx(np.quantile(ties[ties > 0], probs).tolist())
     assert found["nothing"] == []
+
+
+def test_census_headers_with_spaces_and_hyphens_load_alike(spark):
+    strict = census.strict_load(census.persons(spark, sf_dir("sf0.001")))
+    raw = census.persons(spark, sf_dir("sf0.001"))
+    renamed = raw.toDF(*[c if c == "row_id" else f" {c.replace('_', '-')}\t" for c in raw.columns])
+    assert census.strict_load(renamed).exceptAll(strict).isEmpty()
