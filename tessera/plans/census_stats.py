@@ -355,7 +355,6 @@ def relationship_overview(spark: SparkSession, base_dir: str) -> DataFrame:
 # grid of (|O - E| - correction)^2 / E, an independent route to the same value.
 
 
-_DEC = "[" + ", ".join(str(k / 10) for k in range(11)) + "]"
 _MS = list(REPORT_MEASURES)
 
 
@@ -391,9 +390,12 @@ def _duck_pair(a: str, b: str, src: str, tag: str) -> str:
 
 
 def _duck_bins(col: str, src: str, tag: str) -> str:
+    # Ranks are in tenths, so that whole ones stay whole.
+    rank = "k * (n - 1)"
+    edge = f"(v[{rank} // 10 + 1] * (10 - {rank} % 10) + v[least({rank} // 10 + 2, n)] * ({rank} % 10)) / 10"
     return f"""
-{tag}_e AS (SELECT list_sort(list_distinct(quantile_cont({col}::DOUBLE, {_DEC}))) AS edges
-            FROM {src} WHERE {col} IS NOT NULL),
+{tag}_e AS (SELECT list_sort(list_distinct(list_transform(range(11), lambda k: {edge}))) AS edges
+            FROM (SELECT list({col}::DOUBLE ORDER BY {col}) AS v, count(*) AS n FROM {src} WHERE {col} IS NOT NULL)),
 {tag} AS (SELECT s.*, CASE WHEN {col} IS NULL THEN NULL
                  ELSE greatest(len(list_filter(edges, lambda x: x < {col})) - 1, 0) END AS bin,
                  edges FROM {src} s, {tag}_e)"""
