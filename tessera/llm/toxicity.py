@@ -87,7 +87,8 @@ def learned_terms(texts: DataFrame, least_documents: int = 5, purity: float = 0.
                   most_terms: int = 2000) -> list[frozenset[str]]:
     """Words found almost only in toxic texts of (text, label, half).
 
-    Returns those learned from half 0, from half 1 and from all texts.
+    Returns those learned from half 0, from half 1 and from all texts.  At most
+    ``most_terms`` are kept, those in the most toxic texts first.
     """
     words = (texts.select("label", "half", F.explode(F.array_distinct(
         F.split(F.lower("text"), r"[^\p{L}\p{N}]+"))).alias("word")).where("word != ''"))
