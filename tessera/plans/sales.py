@@ -13,8 +13,6 @@ amount above 0.  A sale's current version is its latest delivery.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,10 +21,9 @@ from tessera.operators.summarize import sum_by_keys
 from tessera.operators.validate import Rule, validate_rows, with_status
 from tessera.plans.census_sql import DUCK_TRIM
 from tessera.session import new_output_dir, work_base
-from tessera.sources.sinks import (write_keyed_table, write_rejects_json, write_table,
-                                   write_valid_csv)
+from tessera.sources.ranges import replace_changed_ranges
+from tessera.sources.sinks import write_rejects_json, write_table, write_valid_csv
 from tessera.sources.tables import read_table
-from tessera.streaming.sources import finished_batches
 
 ROW_KEY = ("record_id", "loaded_at")
 SALES_COLUMNS = ("record_id", "loaded_at", "source_file", "row_no", "month", "region",
@@ -139,34 +136,21 @@ def write_sales_validation(raw: DataFrame, out_dir: str) -> DataFrame:
 
 
 def sales_latest_records(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Current version of every sale, from the table that keeps them."""
-    latest = latest_records(clean_sales(sales_records(spark, base_dir)))
-    return publish_if_changed(latest, f"{work_base(spark)}/sales_latest_records")
-
+    """Current version of every sale, from the table that keeps them.
 
-def publish_if_changed(latest: DataFrame, table: str) -> DataFrame:
-    """Write ``latest`` as a new version under ``table`` unless the newest has the same rows.
-
-    Versions are keyed and sorted by record_id; the newest one is returned.
+    Only key ranges in which a sale changed are written again.
     """
-    spark = latest.sparkSession
-    versions = finished_batches(spark, table)
-    if versions:
-        current = spark.read.parquet(versions[-1])
-        if current.columns == latest.columns and current.exceptAll(latest).isEmpty() \
-                and latest.exceptAll(current).isEmpty():
-            return current
-    path = f"{table}/{len(versions):012d}/{uuid.uuid4().hex}"
-    return spark.read.parquet(write_keyed_table(latest, path, ["record_id"], clustered=True))
+    latest = latest_records(clean_sales(sales_records(spark, base_dir)))
+    return replace_changed_ranges(latest, f"{work_base(spark)}/sales_latest_records", "record_id")
 
 
 def current_valid_sales(raw: DataFrame) -> DataFrame:
     """Latest delivery of each sale, kept only when it breaks no rule.
 
     Copies of a row cannot change which delivery is the latest, so they are
-    not removed first; ``deliveries`` counts them too.
+    not removed first.  Only the latest deliveries are cleaned.
     """
-    latest = latest_records(clean_sales(raw, dedup=False))
+    latest = clean_sales(latest_records(raw), dedup=False)
     return with_status(latest, sales_rules()).filter(F.col("status") == "valid")
 
 

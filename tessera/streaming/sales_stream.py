@@ -5,31 +5,23 @@ in a checkpoint under the session's shared work folder, and every sink write
 is tied to its micro-batch id, so a stop and restart neither loses nor
 double-counts a row.
 
-Totals follow the latest delivery of each sale: a keyed state (one entry
-per record_id, in Spark's state store) remembers the delivery that counts,
-and a newer delivery emits a retraction of the old contribution and the
-addition of the new one.  A later invalid delivery therefore removes the
-sale from the totals, and late months are updated like any other.
-
-Before the shuffle to the keyed state, every Arrow batch is reduced to its
-latest row per record_id (a stateless, vectorised map-side combine), so a
-sale re-delivered very often sends one row per batch, not all of them, to
-the task that owns its key.
+Totals follow the latest delivery of each sale.  The delivery that counts is
+kept in a table stored by ranges of record_id.  A batch reads and replaces only
+the ranges it touches, then takes the old contribution of every changed sale
+from the totals and adds the new one.  A later invalid delivery therefore
+removes the sale from the totals, and late months are updated like any other.
+A sale delivered very often is reduced inside each task before the shuffle.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tessera.plans.sales import SALES_CLEAN_CTE, SALES_COLUMNS, clean_sales, sales_rules
 from tessera.operators.validate import with_status
 from tessera.session import new_output_dir
+from tessera.sources.ranges import RANGE_BITS, merge_into_ranges
 from tessera.streaming.sources import (read_appended, read_latest_version, run_to_end,
                                        table_stream, write_batch_once)
 
@@ -37,9 +29,8 @@ VALID_SCHEMA = ("record_id bigint, loaded_at timestamp_ntz, source_file string,
                 "month string, region string, amount double, category string")
 REJECT_SCHEMA = ("record_id bigint, loaded_at timestamp_ntz, source_file string, row_no bigint, "
                  "error string")
-DELTA_SCHEMA = "month string, region string, category string, d_total double, d_records bigint"
-STATE_SCHEMA = ("loaded_us long, month string, region string, category string, amount double, "
-                "counted boolean")
+SALE_TYPE = "struct<month: string, region: string, category: string, amount: double, valid: boolean>"
+COUNTED_SCHEMA = f"record_id bigint, loaded_at timestamp_ntz, sale {SALE_TYPE}, before {SALE_TYPE}"
 REGION_CATEGORY_SCHEMA = "region string, category string, total double, records bigint"
 MONTH_REGION_SCHEMA = "month string, region string, total double, records bigint"
 
@@ -90,62 +81,22 @@ def stream_sales_validation(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # --- running totals ----------------------------------------------------------
 
-def latest_delivery_deltas():
-    """The keyed-state function: per record_id, keep the counted delivery in
-    state and emit the change of its contribution when a newer delivery
-    arrives.  Built by a factory so it travels to the Python workers by
-    value."""
-
-    def update(key, batches, state: GroupState):
-        best = None
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            row = pdf.loc[pdf["loaded_us"].idxmax()]
-            if best is None or row["loaded_us"] > best["loaded_us"]:
-                best = row
-        if best is None:
-            return
-        out = []
-        if state.exists:
-            loaded_us, month, region, category, amount, counted = state.get
-            if best["loaded_us"] <= loaded_us:
-                return
-            if counted:
-                out.append((month, region, category, -amount, -1))
-        valid = bool(best["valid"])
-        if valid:
-            out.append((best["month"], best["region"], best["category"],
-                        float(best["amount"]), 1))
-        amount = None if pd.isna(best["amount"]) else float(best["amount"])
-        state.update((int(best["loaded_us"]), best["month"], best["region"],
-                      best["category"], amount, valid))
-        if out:
-            yield pd.DataFrame(out, columns=["month", "region", "category", "d_total",
-                                             "d_records"])
-
-    return update
-
-
-def latest_in_batch():
-    """The map-side combine: keep the row with the greatest ``loaded_us`` of
-    each record_id in every Arrow batch; rows without a record_id are all
-    kept.  Built by a factory so it travels to the Python workers by value."""
-
-    def reduce(batches):
-        for b in batches:
-            if b.num_rows == 0:
-                continue
-            t = pa.Table.from_batches([b])
-            t = t.take(pc.sort_indices(t, sort_keys=[("record_id", "ascending"),
-                                                     ("loaded_us", "descending")]))
-            rid = t.column("record_id")
-            first = np.ones(t.num_rows, dtype=bool)
-            same = pc.equal(rid.slice(1), rid.slice(0, t.num_rows - 1))
-            first[1:] = ~pc.fill_null(same, False).to_numpy(zero_copy_only=False)
-            yield from t.filter(pa.array(first)).to_batches()
-
-    return reduce
+def merge_deliveries(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The delivery of each sale that counts now, and the one that counted before this batch."""
+    known = stored.select("record_id", "loaded_at", "sale", F.col("sale").alias("before"))
+    both = known.unionByName(arrived, allowMissingColumns=True)
+    return both.groupBy("record_id").agg(F.max("loaded_at").alias("loaded_at"), F.max_by("sale", "loaded_at").alias("sale"),
+                                         F.max("before").alias("before"))
+
+
+def contribution_changes(sales: DataFrame) -> DataFrame:
+    """What the sales whose counted values changed add to the totals and take from them."""
+    changed = sales.where(~F.col("sale").eqNullSafe(F.col("before")))
+    signed = changed.select(F.inline(F.array(F.struct(F.lit(1).alias("sign"), "sale"),
+                                             F.struct(F.lit(-1).alias("sign"), F.col("before").alias("sale")))))
+    return signed.where("sale.valid").select("sale.month", "sale.region", "sale.category",
+                                             (F.col("sign") * F.col("sale.amount")).alias("d_total"),
+                                             F.col("sign").alias("d_records"))
 
 
 def merge_totals(spark: SparkSession, base: str, deltas: DataFrame, keys: list[str],
@@ -161,37 +112,30 @@ def merge_totals(spark: SparkSession, base: str, deltas: DataFrame, keys: list[s
     write_batch_once(merged, base, batch_id)
 
 
-def start_totals(rows: DataFrame, out_dir: str, checkpoint: str):
-    """Maintain totals per (region, category) and per (month, region)."""
-    cleaned = with_status(clean_sales_unique(rows), sales_rules())
-    keyed = cleaned.select(
-        "record_id", F.unix_micros(F.col("loaded_at").cast("timestamp")).alias("loaded_us"),
-        "month", "region", "category", "amount", (F.col("status") == "valid").alias("valid"))
-    reduced = keyed.mapInArrow(latest_in_batch(), keyed.schema)
-    deltas = reduced.groupBy("record_id").applyInPandasWithState(
-        latest_delivery_deltas(), DELTA_SCHEMA, STATE_SCHEMA, "append",
-        GroupStateTimeout.NoTimeout)
+def start_totals(rows: DataFrame, out_dir: str, checkpoint: str, range_bits: int = RANGE_BITS):
+    """Maintain totals per (region, category) and per (month, region).
+
+    Repeated rows cannot change which delivery is the latest, so they are not
+    removed first.
+    """
+    cleaned = with_status(clean_sales(rows, dedup=False), sales_rules())
+    arrived = cleaned.select("record_id", F.col("loaded_at").cast("timestamp_ntz").alias("loaded_at"), F.struct(
+        "month", "region", "category", "amount", (F.col("status") == "valid").alias("valid")).alias("sale"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        spark = batch.sparkSession
-        merge_totals(spark, f"{out_dir}/region_category", batch.filter(
+        sales = merge_into_ranges(batch, f"{out_dir}/sales", batch_id, "record_id", COUNTED_SCHEMA,
+                                  merge_deliveries, range_bits)
+        changes = contribution_changes(sales)
+        merge_totals(batch.sparkSession, f"{out_dir}/region_category", changes.filter(
             F.col("category").isNotNull()), ["region", "category"], REGION_CATEGORY_SCHEMA,
             batch_id)
-        merge_totals(spark, f"{out_dir}/month_region", batch, ["month", "region"],
+        merge_totals(batch.sparkSession, f"{out_dir}/month_region", changes, ["month", "region"],
                      MONTH_REGION_SCHEMA, batch_id)
-        batch.unpersist()
 
-    return (deltas.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+    return (arrived.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
 
 
-def clean_sales_unique(rows: DataFrame) -> DataFrame:
-    """Cleaning without deduplication: repeats are harmless to the latest-
-    delivery state, so no dedup state is kept for the totals."""
-    return clean_sales(rows, dedup=False)
-
-
 def run_totals(spark: SparkSession, base_dir: str) -> str:
     work = new_output_dir(spark, "stream_sales_totals")
     run_to_end(start_totals(table_stream(spark, base_dir, "sales_records"),

@@ -95,15 +95,6 @@ def test_unconverged_fit_is_an_error(spark):
         PenalizedLogisticRegression(maxIter=1).fit(rows)
 
 
-def test_latest_records_are_published_once(spark):
-    table = tempfile.mkdtemp(prefix="tessera-latest-")
-    latest = sales.latest_records(sales.clean_sales(sales.sales_records(spark, sf_dir("sf0.001"))))
-    first = sales.publish_if_changed(latest, table)
-    assert sales.publish_if_changed(latest, table).inputFiles() == first.inputFiles()
-    changed = latest.withColumn("amount", F.lit(1.0))
-    assert sales.publish_if_changed(changed, table).inputFiles() != first.inputFiles()
-
-
 def test_written_rejects_and_unparsable_names(spark):
     out = tempfile.mkdtemp(prefix="tessera-rejects-")
     raw = sales.sales_records(spark, sf_dir("sf0.001"))
