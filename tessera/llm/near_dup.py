@@ -28,6 +28,8 @@ WIDTH = 5
 SKETCH_SIZE = 120
 #: The greatest chance that a pair just as similar as asked shares no band.
 MISSED = 1e-4
+#: A document's set is copied once for so many pairs.
+PAIRS_A_COPY = 100
 
 
 def bands_for(percent: int) -> int:
@@ -94,12 +96,21 @@ def prefix_pairs(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full sets are as similar as ``percent``."""
-    left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a"))
-    right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("of_b"))
+    """The pairs (a, b) whose full sets are as similar as ``percent``.
+
+    The set of a document in many pairs is copied, so that its pairs spread over tasks.
+    """
+    pairs = compared = stored(pairs, "pairs")
+    for end in ("a", "b"):
+        busy = pairs.groupBy(end).agg(F.ceil(F.count("*") / PAIRS_A_COPY).alias("copies")).where("copies > 1")
+        busy = broadcast_if_small(stored(busy, "busy"))
+        copies = (sets.select(F.col("id").alias(end), F.col("shingles").alias(f"of_{end}")).join(busy, end, "left")
+                  .withColumn("copy", F.expr("explode(sequence(0L, coalesce(copies, 1L) - 1L))")).drop("copies"))
+        dealt = F.coalesce(F.pmod(F.xxhash64("a", "b"), "copies"), F.lit(0).cast("long"))
+        compared = (compared.join(busy, end, "left").withColumn("copy", dealt).drop("copies")
+                    .join(copies, [end, "copy"]).drop("copy"))
     both = F.size(F.array_intersect("of_a", "of_b"))
-    return (pairs.join(left, "a").join(right, "b")
-            .where(both * 100 >= (F.size("of_a") + F.size("of_b") - both) * percent).select("a", "b"))
+    return compared.where(both * 100 >= (F.size("of_a") + F.size("of_b") - both) * percent).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80,

@@ -51,6 +51,15 @@ def test_groups_equal_all_pairs(make_docs, percent):
     assert kept == set(wanted.values())
 
 
+def test_pairs_of_a_busy_document_are_each_compared_once(spark):
+    sets = spark.createDataFrame([(i, [1, 2, 3, 4] + ([5] if i % 2 else [i + 10, i + 1000])) for i in range(700)],
+                                 "id long, shingles array<long>")
+    hub = spark.createDataFrame([(-1, [1, 2, 3, 4, 5])], sets.schema)
+    pairs = spark.range(700).selectExpr("id a", "-1L b").union(spark.range(0, 700, 3).selectExpr("-1L a", "id b"))
+    found = near_dup.confirmed(pairs, sets.union(hub), 80).collect()
+    assert sorted(map(tuple, found)) == sorted([(i, -1) for i in range(1, 700, 2)] + [(-1, i) for i in range(3, 700, 6)])
+
+
 def test_pipeline_drops_pairs_from_80_percent_on(spark, make_docs):
     words = prose(5, 124).split()
     # 120 shingles each, of which 108 are common to both: 108 / 132, or 82 percent.
