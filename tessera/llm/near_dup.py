@@ -15,6 +15,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 import xxhash
@@ -30,6 +32,8 @@ SKETCH_SIZE = 120
 MISSED = 1e-4
 #: A document's set is copied once for so many pairs.
 PAIRS_A_COPY = 100
+#: A task returns its shingle sets whenever they hold so many shingles (4 MB).
+SHINGLES_AT_ONCE = 500_000
 
 
 def bands_for(percent: int) -> int:
@@ -57,17 +61,23 @@ def sketch_documents(docs: DataFrame, id_col: str, text_col: str, n_bands: int,
             .mapInPandas(sketch, f"id {id_type}, n_shingles long, content binary, bands array<long>"))
 
 
+def set_frames(batches: Iterator[pd.DataFrame], width: int) -> Iterator[pd.DataFrame]:
+    """(id, shingles) of each (id, text), in frames small enough for a worker's memory, however long the texts are."""
+    for batch in batches:
+        start, sets, held = 0, [], 0
+        for end, text in enumerate(batch["text"], 1):
+            sets.append(shingle_hashes(text, width).view(np.int64))
+            held += len(sets[-1])
+            if held >= SHINGLES_AT_ONCE or end == len(batch):
+                yield pd.DataFrame({"id": batch["id"].iloc[start:end], "shingles": sets})
+                start, sets, held = end, [], 0
+
+
 def shingle_sets(docs: DataFrame, id_col: str, text_col: str, width: int = WIDTH) -> DataFrame:
     """(id, shingles) per row."""
     id_type = docs.schema[id_col].dataType.simpleString()
-
-    def collect(batches):
-        for batch in batches:
-            yield pd.DataFrame({"id": batch["id"],
-                                "shingles": [shingle_hashes(t, width).view(np.int64) for t in batch["text"]]})
-
     return (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-            .mapInPandas(collect, f"id {id_type}, shingles array<long>"))
+            .mapInPandas(lambda batches: set_frames(batches, width), f"id {id_type}, shingles array<long>"))
 
 
 def prefix_pairs(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

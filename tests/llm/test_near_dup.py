@@ -4,6 +4,7 @@ import itertools
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 
 import corpus_pipeline
@@ -97,3 +98,12 @@ def test_components_of_long_paths_and_hubs(spark):
 
 def test_one_shingle_for_short_texts():
     assert len(shingle_hashes("a b")) == 1 and shingle_hashes("A b") == shingle_hashes("a\x0bb") and not len(shingle_hashes(None))
+
+
+def test_shingle_sets_of_long_texts_are_returned_a_few_at_a_time():
+    texts = [" ".join(f"w{i}x{k}" for k in range(60_000)) for i in range(20)] + [None, ""]
+    frames = list(near_dup.set_frames(iter([pd.DataFrame({"id": range(22), "text": texts})]), 5))
+    assert [i for frame in frames for i in frame["id"]] == list(range(22))
+    assert max(sum(map(len, frame["shingles"])) for frame in frames) < near_dup.SHINGLES_AT_ONCE + 60_000
+    for text, found in zip(texts, [s for frame in frames for s in frame["shingles"]], strict=True):
+        assert np.array_equal(found.view(np.uint64), shingle_hashes(text))
